@@ -348,3 +348,14 @@ def load_data_dictionary(spark, root):
     return _raw(spark, root).data_dictionary().select(
         F.col("table_name").cast("string"), F.col("field").cast("string"), F.col("description").cast("string")
     )
+
+
+def quality_report(spark, root):
+    m = _model(spark, root)
+    marts = {
+        "mart_funnel_analysis": funnel.funnel_analysis(m.int_stage_transitions),
+        "mart_rep_performance": reps.rep_performance(m.int_deals_enriched, m.as_of, m.rules),
+        "mart_deal_scoring": scoring.deal_scoring(m.int_deals_enriched, m.stg_products, m.rules, ordered=False),
+        "mart_cohort_analysis": cohorts.cohort_analysis(m.deals_with_tenure, ordered=False),
+    }
+    return quality.quality_report({**m.relations(), **marts})
