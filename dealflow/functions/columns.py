@@ -18,9 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing Unicode space separators (category Zs: space, U+00A0,
-# U+2000-U+200A, U+3000, ...).  Tabs and line breaks are not in Zs and stay.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# The Unicode space separators (general category Zs): space, no-break space,
+# ogham space mark, en quad .. hair space (U+2000-U+200A), narrow no-break
+# space, medium mathematical space, ideographic space.  Tabs and line breaks
+# are not in Zs and are kept by ``trim_spaces``.
+SPACE_SEPARATORS = (
+    "\u0020\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u202f\u205f\u3000"
+)
 
 
 def col_of(c: Column | str) -> Column:
@@ -28,8 +34,12 @@ def col_of(c: Column | str) -> Column:
 
 
 def trim_spaces(c: Column | str) -> Column:
-    """Strip leading and trailing Unicode space separators, keeping tabs."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACES, "")
+    """Strip leading and trailing Unicode space separators, keeping tabs.
+
+    ``btrim`` with a character set runs in generated code without a regular
+    expression per value.
+    """
+    return F.btrim(col_of(c), F.lit(SPACE_SEPARATORS))
 
 
 def rnd(c: Column | str, n: int = 0) -> Column:

@@ -27,21 +27,46 @@ from dealflow.functions.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 _ROW_OVERHEAD_BYTES = 64
 
 
+def measure_dimensions(dims: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> dict[str, bool]:
+    """Which dimensions are proven small enough to copy to every executor.
+
+    One job measures all of them: each dimension contributes at most
+    ``broadcast_max_rows + 1`` rows (``limit``) to a row count and a byte
+    count of its text, so the probe itself stays bounded.
+    """
+    parts = []
+    for name, dim in dims.items():
+        text = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in dim.columns])
+        parts.append(
+            dim.limit(rules.broadcast_max_rows + 1).agg(
+                F.lit(name).alias("dim"),
+                F.count(F.lit(1)).alias("n"),
+                F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("b"),
+            )
+        )
+    probe = parts[0]
+    for p in parts[1:]:
+        probe = probe.unionByName(p)
+    verdict = {}
+    for row in probe.collect():
+        size = row["b"] + row["n"] * _ROW_OVERHEAD_BYTES
+        verdict[row["dim"]] = row["n"] <= rules.broadcast_max_rows and size <= rules.broadcast_max_bytes
+    return verdict
+
+
 def fits_broadcast(dim: DataFrame, rules: Rules = DEFAULT_RULES) -> bool:
     """True when ``dim`` is proven small enough to copy to every executor."""
-    text = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in dim.columns])
-    probe = (
-        dim.limit(rules.broadcast_max_rows + 1)
-        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("b"))
-        .first()
-    )
-    size = probe["b"] + probe["n"] * _ROW_OVERHEAD_BYTES
-    return probe["n"] <= rules.broadcast_max_rows and size <= rules.broadcast_max_bytes
+    return measure_dimensions({"dim": dim}, rules)["dim"]
+
 
+def sized(dim: DataFrame, rules: Rules = DEFAULT_RULES, small: bool | None = None) -> DataFrame:
+    """``dim`` marked for broadcast if it passes the size check, else unchanged.
 
-def sized(dim: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``dim`` marked for broadcast if it passes the size check, else unchanged."""
-    return F.broadcast(dim) if fits_broadcast(dim, rules) else dim
+    ``small`` passes a verdict already measured by ``measure_dimensions``.
+    """
+    if small is None:
+        small = fits_broadcast(dim, rules)
+    return F.broadcast(dim) if small else dim
 
 
 def _as_date(as_of: dt.date | str | None) -> Column:
@@ -68,6 +93,7 @@ def join_dimensions(
     accounts: DataFrame,
     products: DataFrame,
     rules: Rules = DEFAULT_RULES,
+    broadcastable: dict[str, bool] | None = None,
 ) -> DataFrame:
     """Left-join staged deals to staged reps, accounts and products.
 
@@ -88,10 +114,12 @@ def join_dimensions(
     product_side = products.select(
         "product", F.col("series").alias("product_series"), F.col("sales_price").alias("product_list_price")
     )
+    sides = {"sales_teams": team_side, "accounts": account_side, "products": product_side}
+    verdict = broadcastable if broadcastable is not None else measure_dimensions(sides, rules)
     joined = (
-        deals.join(sized(team_side, rules), on="sales_agent", how="left")
-        .join(sized(account_side, rules), on="account", how="left")
-        .join(sized(product_side, rules), on="product", how="left")
+        deals.join(sized(team_side, rules, verdict["sales_teams"]), on="sales_agent", how="left")
+        .join(sized(account_side, rules, verdict["accounts"]), on="account", how="left")
+        .join(sized(product_side, rules, verdict["products"]), on="product", how="left")
     )
     return joined.select(*deals.columns, *TEAM_COLUMNS, *ACCOUNT_COLUMNS, *PRODUCT_COLUMNS)
 
@@ -132,9 +160,10 @@ def enrich_deals(
     products: DataFrame,
     as_of=None,
     rules: Rules = DEFAULT_RULES,
+    broadcastable: dict[str, bool] | None = None,
 ) -> DataFrame:
     """The enriched deal relation: dimensions, open-deal age, stalled flag, cohort months."""
-    joined = join_dimensions(deals, teams, accounts, products, rules)
+    joined = join_dimensions(deals, teams, accounts, products, rules, broadcastable)
     age = _open_age(as_of)
     return joined.select(
         *joined.columns,

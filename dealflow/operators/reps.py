@@ -17,6 +17,7 @@ from dealflow.functions.columns import count_if, decimal_mean, double_mean, mone
 from dealflow.functions.rules import DEFAULT_RULES, Rules
 from dealflow.operators.enrich import _as_date
 from dealflow.operators.ranking import null_safe_join, rank_by
+from dealflow.sources.storage import cut_lineage
 
 REP_KEYS = ("sales_agent", "manager", "regional_office")
 
@@ -158,6 +159,9 @@ def rep_performance(deals: DataFrame, as_of=None, rules: Rules = DEFAULT_RULES)
     scored = w.select(
         *reps.columns, "region_avg_revenue", _quality_index().alias("territory_quality_index"), _adjusted(w).alias("territory_adjusted_revenue")
     )
+    # One row per rep: materialise it so the three ranking passes start from
+    # a small stored table instead of re-planning and re-running the fact.
+    scored = cut_lineage(scored)
     ranked = rank_by(scored, "total_revenue", within=["regional_office"], name="rank_in_region")
     ranked = rank_by(ranked, "total_revenue", name="global_rank_raw")
     ranked = rank_by(ranked, "territory_adjusted_revenue", name="global_rank_normalized")

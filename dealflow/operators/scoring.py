@@ -3,9 +3,10 @@
 Segment history (closed-deal win rate per product series and size tier) is
 an aggregate with at most ``4 * (products + 1)`` rows: size tier takes three
 labels or null and series comes from the product catalog or is null.  When
-the catalog passes the broadcast size check the history table is broadcast,
-so scoring the open deals is a single map-side pass with no shuffle of the
-fact.
+the catalog passed the broadcast size check (``products_small``, see
+``enrich.measure_dimensions``) the history table is broadcast, so scoring the
+open deals is a single map-side pass with no shuffle of the fact; otherwise
+adaptive execution chooses the join from measured sizes at run time.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.columns import count_if, pct, rnd
 from dealflow.functions.rules import DEFAULT_RULES, Rules
-from dealflow.operators.enrich import fits_broadcast
 from dealflow.operators.ranking import top_k
 
 SEGMENT = ("product_series", "account_size_tier")
@@ -33,21 +33,19 @@ def _open(deals: DataFrame) -> DataFrame:
     return deals.filter(~F.col("is_closed"))
 
 
-def _history_side(deals: DataFrame, products: DataFrame | None, rules: Rules) -> DataFrame:
+def _history_side(deals: DataFrame, products_small: bool) -> DataFrame:
     rates = historical_win_rates(deals).select(*SEGMENT, "segment_win_rate_pct")
-    if products is not None and fits_broadcast(products, rules):
-        return F.broadcast(rates)
-    return rates
+    return F.broadcast(rates) if products_small else rates
 
 
-def _attach_history(deals: DataFrame, products: DataFrame | None, rules: Rules) -> DataFrame:
-    joined = _open(deals).join(_history_side(deals, products, rules), on=list(SEGMENT), how="left")
+def _attach_history(deals: DataFrame, products_small: bool, rules: Rules) -> DataFrame:
+    joined = _open(deals).join(_history_side(deals, products_small), on=list(SEGMENT), how="left")
     return joined.withColumn("segment_win_rate_pct", F.coalesce(F.col("segment_win_rate_pct"), F.lit(0.0)))
 
 
-def open_deals_with_history(deals: DataFrame, products: DataFrame | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def open_deals_with_history(deals: DataFrame, products_small: bool = False, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Open deals with their segment's historical win rate (0 when no segment matches)."""
-    return _attach_history(deals, products, rules).select("opportunity_id", *SEGMENT, "segment_win_rate_pct")
+    return _attach_history(deals, products_small, rules).select("opportunity_id", *SEGMENT, "segment_win_rate_pct")
 
 
 def _points(value: Column, table: tuple, otherwise: int = 0) -> Column:
@@ -110,15 +108,15 @@ def account_quality_score(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     return _open(deals).select("opportunity_id", "revenue_tier", _account_score(rules).alias("account_quality_score"))
 
 
-def historical_win_rate_score(deals: DataFrame, products: DataFrame | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def historical_win_rate_score(deals: DataFrame, products_small: bool = False, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The one-place segment win rate rounded again to a whole number."""
-    return _attach_history(deals, products, rules).select(
+    return _attach_history(deals, products_small, rules).select(
         "opportunity_id", "segment_win_rate_pct", _history_score().alias("historical_win_rate_score")
     )
 
 
-def _scored(deals: DataFrame, products: DataFrame | None, rules: Rules) -> DataFrame:
-    with_history = _attach_history(deals, products, rules)
+def _scored(deals: DataFrame, products_small: bool, rules: Rules) -> DataFrame:
+    with_history = _attach_history(deals, products_small, rules)
     components = with_history.select(
         "*",
         _stage_score(rules).alias("stage_score"),
@@ -129,16 +127,16 @@ def _scored(deals: DataFrame, products: DataFrame | None, rules: Rules) -> DataF
     return components.withColumn("deal_score", _weighted(rules)).withColumn("deal_tier", _tier(rules))
 
 
-def deal_score(deals: DataFrame, products: DataFrame | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def deal_score(deals: DataFrame, products_small: bool = False, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Weighted score of each open deal from its four components, one place."""
-    return _scored(deals, products, rules).select(
+    return _scored(deals, products_small, rules).select(
         "opportunity_id", "stage_score", "recency_score", "account_quality_score", "historical_win_rate_score", "deal_score"
     )
 
 
-def deal_tier(deals: DataFrame, products: DataFrame | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def deal_tier(deals: DataFrame, products_small: bool = False, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Hot / Warm / Cold label of each open deal from its rounded score."""
-    return _scored(deals, products, rules).select("opportunity_id", "deal_score", "deal_tier")
+    return _scored(deals, products_small, rules).select("opportunity_id", "deal_score", "deal_tier")
 
 
 DEAL_SCORING_COLUMNS = (
@@ -166,9 +164,9 @@ DEAL_SCORING_COLUMNS = (
 )
 
 
-def deal_scoring(deals: DataFrame, products: DataFrame | None = None, rules: Rules = DEFAULT_RULES, ordered: bool = True) -> DataFrame:
+def deal_scoring(deals: DataFrame, products_small: bool = False, rules: Rules = DEFAULT_RULES, ordered: bool = True) -> DataFrame:
     """The scoring mart: every open deal with components, score and tier, best first."""
-    out = _scored(deals, products, rules).select(*DEAL_SCORING_COLUMNS)
+    out = _scored(deals, products_small, rules).select(*DEAL_SCORING_COLUMNS)
     return out.orderBy(F.col("deal_score").desc()) if ordered else out
 
 
@@ -186,9 +184,9 @@ def top_open_deals_per_rep(scored: DataFrame, k: int = 5, rules: Rules = DEFAULT
     return best.select("sales_agent", F.col("position").cast("int").alias("position"), "opportunity_id", "deal_score", "deal_tier")
 
 
-def expected_revenue_forecast(deals: DataFrame, products: DataFrame | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def expected_revenue_forecast(deals: DataFrame, products_small: bool = False, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Expected open revenue per office: list price weighted by segment win rate."""
-    rows = _attach_history(deals, products, rules)
+    rows = _attach_history(deals, products_small, rules)
     price = F.coalesce(F.col("product_list_price").cast("double"), F.lit(0.0))
     g = rows.groupBy("regional_office").agg(
         F.count(F.lit(1)).cast("bigint").alias("open_deals"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealflow.functions.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from dealflow.operators import cohorts, enrich, staging
 from dealflow.sources.extracts import CrmExtracts
+from dealflow.sources.storage import cut_lineage
 
 
 class CrmModel:
@@ -55,12 +56,29 @@ class CrmModel:
         return staging.clean_products(self.extracts.products)
 
     # intermediate
+    @cached_property
+    def broadcastable(self) -> dict[str, bool]:
+        """Size verdict of the three dimensions, measured once per model in one job."""
+        return enrich.measure_dimensions(
+            {"sales_teams": self.stg_sales_teams, "accounts": self.stg_accounts, "products": self.stg_products}, self.rules
+        )
+
     @cached_property
     def int_deals_enriched(self) -> DataFrame:
         return enrich.enrich_deals(
-            self.stg_opportunities, self.stg_sales_teams, self.stg_accounts, self.stg_products, self.as_of, self.rules
+            self.stg_opportunities,
+            self.stg_sales_teams,
+            self.stg_accounts,
+            self.stg_products,
+            self.as_of,
+            self.rules,
+            self.broadcastable,
         )
 
+    def materialize_enriched(self) -> None:
+        """Write the enriched deals to the checkpoint folder once, for jobs that read them many times."""
+        self.__dict__["int_deals_enriched"] = cut_lineage(self.int_deals_enriched)
+
     @property
     def int_stage_transitions(self) -> DataFrame:
         return enrich.stage_transitions(self.int_deals_enriched, self.rules)

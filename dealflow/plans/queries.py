@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.rules import DEFAULT_AS_OF
-from dealflow.operators import cohorts, enrich, funnel, quality, reports, reps, scoring, staging
+from dealflow.operators import changes, cohorts, enrich, funnel, quality, reports, reps, scoring, staging
 from dealflow.plans.model import CrmModel
 from dealflow.sources.extracts import CrmExtracts
+from dealflow.sources.storage import checkpoint_root, join_path, run_id
+from dealflow.sources.versioned import DealStateStore, VersionedTable
+from dealflow.streaming import feeds
+from dealflow.streaming.feeds import stream_folders
 
 
 def _model(spark: SparkSession, root: str) -> CrmModel:
@@ -203,7 +207,7 @@ def manager_rollup(spark, root):
 
 def _scoring_inputs(spark, root):
     m = _model(spark, root)
-    return m.int_deals_enriched, m.stg_products
+    return m.int_deals_enriched, m.broadcastable["products"]
 
 
 def historical_win_rates(spark, root):
@@ -352,10 +356,86 @@ def load_data_dictionary(spark, root):
 
 def quality_report(spark, root):
     m = _model(spark, root)
+    m.materialize_enriched()
     marts = {
         "mart_funnel_analysis": funnel.funnel_analysis(m.int_stage_transitions),
         "mart_rep_performance": reps.rep_performance(m.int_deals_enriched, m.as_of, m.rules),
-        "mart_deal_scoring": scoring.deal_scoring(m.int_deals_enriched, m.stg_products, m.rules, ordered=False),
+        "mart_deal_scoring": scoring.deal_scoring(m.int_deals_enriched, m.broadcastable["products"], m.rules, ordered=False),
         "mart_cohort_analysis": cohorts.cohort_analysis(m.deals_with_tenure, ordered=False),
     }
     return quality.quality_report({**m.relations(), **marts})
+
+
+# ---------------------------------------------------------------- change feed
+
+
+def _updates(spark, root):
+    return _raw(spark, root).opportunity_updates
+
+
+def _run_folder(spark, name: str) -> str:
+    """A fresh folder for one run's stream progress and outputs, under the checkpoint folder."""
+    return join_path(checkpoint_root(spark), "dealflow-runs", f"{name}-{run_id()}")
+
+
+def upsert_deal_changes(spark, root):
+    """Merge the change feed into a current-deals table with a restartable stream; return the result."""
+    base = stream_folders(_run_folder(spark, "upsert"))
+    store = DealStateStore(spark, base["state"])
+    stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
+    feeds.maintain_deal_state(stream, store, base["checkpoint"])
+    return store.current()
+
+
+def deal_history_snapshot(spark, root):
+    return changes.deal_history(_updates(spark, root))
+
+
+def stage_durations(spark, root):
+    return changes.stage_durations(_updates(spark, root))
+
+
+def late_change_report(spark, root):
+    return changes.late_changes(_updates(spark, root))
+
+
+def observed_funnel_counts(spark, root):
+    return changes.observed_funnel_counts(_updates(spark, root))
+
+
+def streaming_change_counts(spark, root):
+    base = stream_folders(_run_folder(spark, "change-counts"))
+    output = VersionedTable(spark, base["output"])
+    stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
+    feeds.run_change_counts(stream, output, base["checkpoint"])
+    return output.read()
+
+
+def streaming_daily_bookings(spark, root):
+    base = stream_folders(_run_folder(spark, "daily-bookings"))
+    output = VersionedTable(spark, base["output"])
+
+    def bookings(state, batch_id):
+        output.write(changes.daily_bookings(state), batch_id)
+
+    stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
+    feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [bookings])
+    return output.read()
+
+
+def streaming_deal_scoring(spark, root):
+    """Open-deal scores recomputed from the merged deal state after every micro-batch."""
+    m = _model(spark, root)
+    base = stream_folders(_run_folder(spark, "deal-scoring"))
+    output = VersionedTable(spark, base["output"])
+    teams, accounts, products = m.stg_sales_teams, m.stg_accounts, m.stg_products
+    small = m.broadcastable
+
+    def rescore(state, batch_id):
+        staged = staging.stage_opportunities(changes.as_opportunities(state))
+        deals = enrich.enrich_deals(staged, teams, accounts, products, m.as_of, m.rules, small)
+        output.write(scoring.deal_scoring(deals, small["products"], m.rules, ordered=False), batch_id)
+
+    stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
+    feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [rescore])
+    return output.read().orderBy(F.col("deal_score").desc())
