@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.rules import DEFAULT_AS_OF
 from dealflow.operators import changes, cohorts, enrich, funnel, quality, reports, reps, scoring, staging
+from dealflow.plans import build
 from dealflow.plans.model import CrmModel
+from dealflow.sources import sinks
 from dealflow.sources.extracts import CrmExtracts
 from dealflow.sources.storage import checkpoint_root, join_path, run_id
 from dealflow.sources.versioned import DealStateStore, VersionedTable
@@ -349,9 +351,9 @@ def data_dictionary_coverage(spark, root):
 
 
 def load_data_dictionary(spark, root):
-    return _raw(spark, root).data_dictionary().select(
-        F.col("table_name").cast("string"), F.col("field").cast("string"), F.col("description").cast("string")
-    )
+    """Land the glossary as stored and return the landed rows."""
+    landed = sinks.load_data_dictionary(_raw(spark, root), _run_folder(spark, "landing"))
+    return landed.select("table_name", "field", "description")
 
 
 def quality_report(spark, root):
@@ -439,3 +441,29 @@ def streaming_deal_scoring(spark, root):
     stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
     feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [rescore])
     return output.read().orderBy(F.col("deal_score").desc())
+
+
+# ---------------------------------------------------------------- landing and publishing
+
+
+def load_crm_extracts(spark, root):
+    """Land the four raw extracts with declared types; rows landed per table."""
+    return sinks.load_crm_extracts(_raw(spark, root), _run_folder(spark, "landing"))
+
+
+def write_marts(spark, root):
+    """Store the four marts as folders; rows read back per mart."""
+    m = _model(spark, root)
+    m.materialize_enriched()
+    return sinks.write_marts(build.compute_marts(m), _run_folder(spark, "marts"))
+
+
+def register_views(spark, root):
+    """Expose the six staging and intermediate relations to SQL; rows per view."""
+    return sinks.register_views(spark, _model(spark, root).relations())
+
+
+def build_marts(spark, root):
+    """Rebuild every output into a fresh folder and run the checks; rows per output."""
+    counts, _ = build.build_marts(spark, root, _run_folder(spark, "build"))
+    return counts
