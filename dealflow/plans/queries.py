@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.rules import DEFAULT_AS_OF
-from dealflow.operators import changes, cohorts, enrich, funnel, quality, reports, reps, scoring, staging
+from dealflow.operators import changes, cohorts, hierarchy, enrich, funnel, quality, reports, reps, scoring, staging
 from dealflow.plans import build
 from dealflow.plans.model import CrmModel
 from dealflow.sources import sinks
@@ -467,3 +467,16 @@ def build_marts(spark, root):
     """Rebuild every output into a fresh folder and run the checks; rows per output."""
     counts, _ = build.build_marts(spark, root, _run_folder(spark, "build"))
     return counts
+
+
+# ---------------------------------------------------------------- account hierarchy
+
+
+def account_hierarchy_rollup(spark, root):
+    return hierarchy.account_hierarchy_rollup(_model(spark, root).stg_accounts)
+
+
+def parent_group_revenue(spark, root):
+    m = _model(spark, root)
+    tree = hierarchy.account_hierarchy_rollup(m.stg_accounts)
+    return hierarchy.parent_group_revenue(tree, m.stg_opportunities, m.broadcastable["accounts"])
