@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.rules import DEFAULT_AS_OF
-from dealflow.operators import changes, cohorts, hierarchy, enrich, funnel, quality, reports, reps, scoring, staging
+from dealflow.operators import changes, cohorts, hierarchy, win_model, enrich, funnel, quality, reports, reps, scoring, staging
 from dealflow.plans import build
 from dealflow.plans.model import CrmModel
 from dealflow.sources import sinks
@@ -480,3 +480,22 @@ def parent_group_revenue(spark, root):
     m = _model(spark, root)
     tree = hierarchy.account_hierarchy_rollup(m.stg_accounts)
     return hierarchy.parent_group_revenue(tree, m.stg_opportunities, m.broadcastable["accounts"])
+
+
+# ---------------------------------------------------------------- win probability
+
+
+def win_probability_model(spark, root):
+    """Fit on early closed deals, store the model and its holdout evaluation, score open deals."""
+    m = _model(spark, root)
+    m.materialize_enriched()
+    deals = m.int_deals_enriched
+    model = win_model.fit(deals)
+    folder = _run_folder(spark, "win-model")
+    model.write().overwrite().save(join_path(folder, "model"))
+    result = win_model.evaluate(model, deals)
+    spark.createDataFrame(
+        [(result.holdout_rows, result.model_log_loss, result.baseline_log_loss)],
+        "holdout_rows bigint, model_log_loss double, baseline_log_loss double",
+    ).write.mode("overwrite").parquet(join_path(folder, "evaluation"))
+    return win_model.predict_open(model, deals)
