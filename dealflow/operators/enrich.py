@@ -69,8 +69,11 @@ def sized(dim: DataFrame, rules: Rules = DEFAULT_RULES, small: bool | None = Non
     return F.broadcast(dim) if small else dim
 
 
-def _as_date(as_of: dt.date | str | None) -> Column:
+def _as_date(as_of: dt.date | str | Column | None) -> Column:
+    """The run date as a date column: a fixed date, or a per-row date column."""
     value = DEFAULT_AS_OF if as_of is None else as_of
+    if isinstance(value, Column):
+        return value.cast("date")
     return F.lit(value).cast("date") if isinstance(value, str) else F.lit(value)
 
 

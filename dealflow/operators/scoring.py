@@ -115,8 +115,12 @@ def historical_win_rate_score(deals: DataFrame, products_small: bool = False, ru
     )
 
 
-def _scored(deals: DataFrame, products_small: bool, rules: Rules) -> DataFrame:
-    with_history = _attach_history(deals, products_small, rules)
+def score_columns(with_history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the four component scores, the weighted score and the tier.
+
+    Input rows need ``deal_stage``, ``open_deal_age_days``, ``revenue_tier``
+    and ``segment_win_rate_pct``.
+    """
     components = with_history.select(
         "*",
         _stage_score(rules).alias("stage_score"),
@@ -127,6 +131,10 @@ def _scored(deals: DataFrame, products_small: bool, rules: Rules) -> DataFrame:
     return components.withColumn("deal_score", _weighted(rules)).withColumn("deal_tier", _tier(rules))
 
 
+def _scored(deals: DataFrame, products_small: bool, rules: Rules) -> DataFrame:
+    return score_columns(_attach_history(deals, products_small, rules), rules)
+
+
 def deal_score(deals: DataFrame, products_small: bool = False, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Weighted score of each open deal from its four components, one place."""
     return _scored(deals, products_small, rules).select(

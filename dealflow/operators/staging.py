@@ -78,8 +78,11 @@ def stage_order(raw: DataFrame) -> DataFrame:
     return _with_ids(raw).select("opportunity_id", "deal_stage", _stage_order(F.col("deal_stage")).alias("stage_order"))
 
 
-def stage_opportunities(raw: DataFrame) -> DataFrame:
-    """The staged deal model: cleaned columns plus flags, cycle length and stage order."""
+def stage_opportunities(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The staged deal model: cleaned columns plus flags, cycle length and stage order.
+
+    ``keep`` names extra input columns carried through unchanged at the end.
+    """
     stage = F.col("deal_stage")
     return _with_ids(raw).select(
         *_clean_deal_columns(),
@@ -87,6 +90,7 @@ def stage_opportunities(raw: DataFrame) -> DataFrame:
         _is_won(stage).alias("is_won"),
         _days_to_close(stage).alias("days_to_close"),
         _stage_order(stage).alias("stage_order"),
+        *keep,
     )
 
 

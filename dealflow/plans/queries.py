@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.rules import DEFAULT_AS_OF
-from dealflow.operators import changes, cohorts, hierarchy, win_model, enrich, funnel, quality, reports, reps, scoring, staging
+from dealflow.operators import backfill, changes, cohorts, hierarchy, win_model, enrich, funnel, quality, reports, reps, scoring, staging
 from dealflow.plans import build
 from dealflow.plans.model import CrmModel
 from dealflow.sources import sinks
@@ -499,3 +499,14 @@ def win_probability_model(spark, root):
         "holdout_rows bigint, model_log_loss double, baseline_log_loss double",
     ).write.mode("overwrite").parquet(join_path(folder, "evaluation"))
     return win_model.predict_open(model, deals)
+
+
+# ---------------------------------------------------------------- score history
+
+
+def daily_score_history(spark, root):
+    """Score of every open deal at the end of every day covered by the change feed."""
+    m = _model(spark, root)
+    return backfill.daily_score_history(
+        _updates(spark, root), m.stg_sales_teams, m.stg_accounts, m.stg_products, m.rules, m.broadcastable
+    )
