@@ -20,10 +20,15 @@ from dealflow.operators.reps import rep_tenure
 COHORT_KEYS = ("engage_cohort_month", "account_size_tier", "product_series", "sector", "regional_office", "tenure_bucket")
 
 
-def attach_rep_tenure(deals: DataFrame, as_of=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every enriched deal plus its rep's tenure bucket at ``as_of`` (null agent: null)."""
-    tenure = rep_tenure(deals, as_of, rules).filter(F.col("sales_agent").isNotNull()).select("sales_agent", "tenure_bucket")
-    return deals.join(tenure, on="sales_agent", how="left").select(*deals.columns, "tenure_bucket")
+def attach_rep_tenure(deals: DataFrame, as_of=None, rules: Rules = DEFAULT_RULES, tenure: DataFrame | None = None) -> DataFrame:
+    """Every enriched deal plus its rep's tenure bucket at ``as_of`` (null agent: null).
+
+    ``tenure`` passes a ``rep_tenure`` table computed over a wider set of
+    deals (for example all deals, when ``deals`` is a subset).
+    """
+    tenure = rep_tenure(deals, as_of, rules) if tenure is None else tenure
+    lookup = tenure.filter(F.col("sales_agent").isNotNull()).select("sales_agent", "tenure_bucket")
+    return deals.join(lookup, on="sales_agent", how="left").select(*deals.columns, "tenure_bucket")
 
 
 def _cohort_aggs():
@@ -89,9 +94,9 @@ def rolling_win_rate(cohorts: DataFrame) -> DataFrame:
 COHORT_ANALYSIS_COLUMNS = (*COHORT_KEYS, *METRIC_COLUMNS, "open_pipeline_value", "cohort_closure_rate_pct", "rolling_3m_win_rate_pct")
 
 
-def cohort_analysis(with_tenure: DataFrame, ordered: bool = True) -> DataFrame:
-    """The cohort mart: metrics, maturity and the three-row rolling win rate."""
-    g = _cohort_groups(with_tenure).select(
+def cohort_table(with_tenure: DataFrame) -> DataFrame:
+    """Cohort rows with every mart column except the rolling win rate."""
+    return _cohort_groups(with_tenure).select(
         *COHORT_KEYS,
         "total_deals",
         "closed_deals",
@@ -103,12 +108,21 @@ def cohort_analysis(with_tenure: DataFrame, ordered: bool = True) -> DataFrame:
         "open_pipeline_value",
         pct("closed_deals", "total_deals").alias("cohort_closure_rate_pct"),
     )
-    out = g.withColumn("rolling_3m_win_rate_pct", rnd(F.avg("win_rate_pct").over(_rolling_frame()), 1)).select(*COHORT_ANALYSIS_COLUMNS)
+
+
+def add_rolling(table: DataFrame, ordered: bool = True) -> DataFrame:
+    """The cohort mart from a ``cohort_table``: add the three-row rolling win rate."""
+    out = table.withColumn("rolling_3m_win_rate_pct", rnd(F.avg("win_rate_pct").over(_rolling_frame()), 1)).select(*COHORT_ANALYSIS_COLUMNS)
     if not ordered:
         return out
     return out.orderBy(*[F.col(c).asc_nulls_last() for c in ("engage_cohort_month", "account_size_tier", "product_series")])
 
 
+def cohort_analysis(with_tenure: DataFrame, ordered: bool = True) -> DataFrame:
+    """The cohort mart: metrics, maturity and the three-row rolling win rate."""
+    return add_rolling(cohort_table(with_tenure), ordered)
+
+
 def _month_index(month: str):
     year = F.substring(F.col(month), 1, 4).cast("int")
     mon = F.substring(F.col(month), 6, 2).cast("int")

@@ -152,9 +152,8 @@ REP_PERFORMANCE_COLUMNS = (
 )
 
 
-def rep_performance(deals: DataFrame, as_of=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rep mart: statistics, office context, raw and territory-normalised ranks."""
-    reps = rep_stats(deals, as_of, rules)
+def rank_reps(reps: DataFrame) -> DataFrame:
+    """Office context and the three rankings over a ``rep_stats`` table; the rep mart's columns."""
     w = _with_office_means(reps)
     scored = w.select(
         *reps.columns, "region_avg_revenue", _quality_index().alias("territory_quality_index"), _adjusted(w).alias("territory_adjusted_revenue")
@@ -168,6 +167,11 @@ def rep_performance(deals: DataFrame, as_of=None, rules: Rules = DEFAULT_RULES)
     return ranked.select(*REP_PERFORMANCE_COLUMNS)
 
 
+def rep_performance(deals: DataFrame, as_of=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rep mart: statistics, office context, raw and territory-normalised ranks."""
+    return rank_reps(rep_stats(deals, as_of, rules))
+
+
 def rep_adjusted_revenue(reps: DataFrame) -> DataFrame:
     """Revenue divided by the rep's own quality index, ranked globally (nulls last)."""
     w = _with_office_means(reps)

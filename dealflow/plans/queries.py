@@ -417,8 +417,8 @@ def streaming_daily_bookings(spark, root):
     base = stream_folders(_run_folder(spark, "daily-bookings"))
     output = VersionedTable(spark, base["output"])
 
-    def bookings(state, batch_id):
-        output.write(changes.daily_bookings(state), batch_id)
+    def bookings(change):
+        output.write(changes.daily_bookings(change.current), change.version)
 
     stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
     feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [bookings])
@@ -433,10 +433,10 @@ def streaming_deal_scoring(spark, root):
     teams, accounts, products = m.stg_sales_teams, m.stg_accounts, m.stg_products
     small = m.broadcastable
 
-    def rescore(state, batch_id):
-        staged = staging.stage_opportunities(changes.as_opportunities(state))
+    def rescore(change):
+        staged = staging.stage_opportunities(changes.as_opportunities(change.current))
         deals = enrich.enrich_deals(staged, teams, accounts, products, m.as_of, m.rules, small)
-        output.write(scoring.deal_scoring(deals, small["products"], m.rules, ordered=False), batch_id)
+        output.write(scoring.deal_scoring(deals, small["products"], m.rules, ordered=False), change.version)
 
     stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
     feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [rescore])
@@ -510,3 +510,18 @@ def daily_score_history(spark, root):
     return backfill.daily_score_history(
         _updates(spark, root), m.stg_sales_teams, m.stg_accounts, m.stg_products, m.rules, m.broadcastable
     )
+
+
+# ---------------------------------------------------------------- incremental marts
+
+
+def incremental_mart_refresh(spark, root):
+    """Replay the change feed as a stream, refreshing the four marts per micro-batch; rows per mart."""
+    from dealflow.plans.refresh import MartRefresh
+
+    m = _model(spark, root)
+    base = stream_folders(_run_folder(spark, "mart-refresh"))
+    refresh = MartRefresh(spark, base["output"], m.stg_sales_teams, m.stg_accounts, m.stg_products, m.as_of, m.rules, m.broadcastable)
+    stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
+    feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [refresh])
+    return sinks.row_counts(refresh.marts(), "mart")

@@ -47,6 +47,14 @@ class VersionedTable:
         version = self.latest_version()
         return None if version is None else self.spark.read.parquet(self.path(version))
 
+    def read_before(self, version: int) -> DataFrame | None:
+        """The newest committed version older than ``version``."""
+        try:
+            row = self.spark.read.parquet(self.commits).filter(F.col("version") < version).agg(F.max("version").alias("v")).first()
+        except AnalysisException:
+            return None
+        return None if row is None or row["v"] is None else self.spark.read.parquet(self.path(row["v"]))
+
 
 class DealStateStore(VersionedTable):
     """Current state of every deal, merged from batches of the change feed.

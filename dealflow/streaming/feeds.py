@@ -19,6 +19,7 @@ from a checkpoint folder, which on a cluster must be shared storage.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,18 @@ from dealflow.functions.columns import utc_date
 from dealflow.sources.storage import join_path
 from dealflow.sources.versioned import DealStateStore, VersionedTable
 
-RefreshStep = Callable[[DataFrame, int], None]
+
+@dataclass(frozen=True)
+class StateChange:
+    """What one micro-batch did to the deal state."""
+
+    version: int
+    batch: DataFrame
+    previous: DataFrame | None
+    current: DataFrame
+
+
+RefreshStep = Callable[[StateChange], None]
 
 
 def read_change_stream(
@@ -95,11 +107,14 @@ def maintain_deal_state(
 ):
     """Merge every micro-batch into ``store``, then run ``refresh`` steps on the new state."""
 
+    def live(stored: DataFrame | None) -> DataFrame | None:
+        return None if stored is None else stored.filter(F.col("change_type") != F.lit("delete"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         state = store.merge(batch, batch_id)
-        current = state.filter(F.col("change_type") != F.lit("delete"))
+        change = StateChange(batch_id, batch, live(store.read_before(batch_id)), live(state))
         for step in refresh:
-            step(current, batch_id)
+            step(change)
 
     query = _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now, processing_time)
     if available_now:

@@ -47,8 +47,8 @@ def test_deal_state_resumes_and_matches_batch(spark, feed):
     store = DealStateStore(spark, os.path.join(root, "state"))
     bookings = VersionedTable(spark, os.path.join(root, "bookings"))
 
-    def refresh(state, batch_id):
-        bookings.write(changes.daily_bookings(state), batch_id)
+    def refresh(change):
+        bookings.write(changes.daily_bookings(change.current), change.version)
 
     checkpoint = os.path.join(root, "checkpoint")
     _write_parts(chunks[: PARTS // 2], inbox)
