@@ -18,7 +18,7 @@ from dealflow.plans import build
 from dealflow.plans.model import CrmModel
 from dealflow.sources import sinks
 from dealflow.sources.extracts import CrmExtracts
-from dealflow.sources.storage import checkpoint_root, join_path, run_id
+from dealflow.sources.storage import checkpoint_root, cut_lineage, join_path, run_id
 from dealflow.sources.versioned import DealStateStore, VersionedTable
 from dealflow.streaming import feeds
 from dealflow.streaming.feeds import stream_folders
@@ -357,14 +357,11 @@ def load_data_dictionary(spark, root):
 
 
 def quality_report(spark, root):
+    """The 25 declared checks over the staged, intermediate and mart relations."""
     m = _model(spark, root)
     m.materialize_enriched()
-    marts = {
-        "mart_funnel_analysis": funnel.funnel_analysis(m.int_stage_transitions),
-        "mart_rep_performance": reps.rep_performance(m.int_deals_enriched, m.as_of, m.rules),
-        "mart_deal_scoring": scoring.deal_scoring(m.int_deals_enriched, m.broadcastable["products"], m.rules, ordered=False),
-        "mart_cohort_analysis": cohorts.cohort_analysis(m.deals_with_tenure, ordered=False),
-    }
+    # each mart feeds two or three checks: store it once (marts are small aggregates)
+    marts = {name: cut_lineage(df) for name, df in build.compute_marts(m).items()}
     return quality.quality_report({**m.relations(), **marts})
 
 
