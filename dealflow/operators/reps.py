@@ -153,13 +153,17 @@ REP_PERFORMANCE_COLUMNS = (
 
 
 def rank_reps(reps: DataFrame) -> DataFrame:
-    """Office context and the three rankings over a ``rep_stats`` table; the rep mart's columns."""
+    """Office context and the three rankings over a ``rep_stats`` table; the rep mart's columns.
+
+    The rep table (one row per rep) is stored once, so the office means, the
+    global mean and the three ranking passes read a small stored table
+    instead of re-running the aggregation over the deals.
+    """
+    reps = cut_lineage(reps)
     w = _with_office_means(reps)
     scored = w.select(
         *reps.columns, "region_avg_revenue", _quality_index().alias("territory_quality_index"), _adjusted(w).alias("territory_adjusted_revenue")
     )
-    # One row per rep: materialise it so the three ranking passes start from
-    # a small stored table instead of re-planning and re-running the fact.
     scored = cut_lineage(scored)
     ranked = rank_by(scored, "total_revenue", within=["regional_office"], name="rank_in_region")
     ranked = rank_by(ranked, "total_revenue", name="global_rank_raw")
