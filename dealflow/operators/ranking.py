@@ -10,6 +10,8 @@ answers while keeping the work spread out:
   and adds the totals of earlier tasks (a table of at most one row per task
   and group).  Equal values always land in the same task, so ties share a
   rank and leave gaps, exactly like SQL ``rank()``.
+* ``running_total_by`` uses the same pass to add a weight's running total
+  in value order (ties included), e.g. a cumulative revenue share.
 * ``top_k`` selects the first ``k`` rows per group in two phases: first per
   (group, hash bucket), then per group over at most ``k * buckets``
   candidates, so a group holding a large share of all rows is split over
@@ -36,6 +38,39 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _prefix_totals(df: DataFrame, value: str, keys: list[str], descending: bool, weight: str | None) -> DataFrame:
+    """Per distinct (keys, value): rows and weight ordered strictly before it, and its own rows and weight."""
+    v = F.col(value)
+    order = v.desc_nulls_last() if descending else v.asc_nulls_last()
+    w = F.col(weight) if weight else F.lit(0)
+    distinct_values = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"), F.sum(w).alias("_w"))
+    ranged = distinct_values.repartitionByRange(
+        _partitions(df), *[F.col(k).asc_nulls_last() for k in keys], order
+    ).withColumn("_task", F.spark_partition_id())
+    in_task = Window.partitionBy("_task", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select(
+        "*",
+        F.coalesce(F.sum("_n").over(in_task), F.lit(0)).alias("_n_local"),
+        F.coalesce(F.sum("_w").over(in_task), F.lit(0)).alias("_w_local"),
+    )
+    per_task = local.groupBy("_task", *keys).agg(F.sum("_n").alias("_n_task"), F.sum("_w").alias("_w_task"))
+    earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select(
+        "_task",
+        *keys,
+        F.coalesce(F.sum("_n_task").over(earlier), F.lit(0)).alias("_n_off"),
+        F.coalesce(F.sum("_w_task").over(earlier), F.lit(0)).alias("_w_off"),
+    )
+    return null_safe_join(local, offsets, ["_task", *keys]).select(
+        *keys,
+        value,
+        (F.col("_n_off") + F.col("_n_local")).alias("_n_before"),
+        (F.col("_w_off") + F.col("_w_local")).alias("_w_before"),
+        "_n",
+        "_w",
+    )
+
+
 def rank_by(
     df: DataFrame,
     value: str,
@@ -49,23 +84,27 @@ def rank_by(
     Nulls order after all values and share one rank.
     """
     keys = list(within)
-    v = F.col(value)
-    order = v.desc_nulls_last() if descending else v.asc_nulls_last()
-    distinct_values = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = distinct_values.repartitionByRange(
-        _partitions(df), *[F.col(k).asc_nulls_last() for k in keys], order
-    ).withColumn("_task", F.spark_partition_id())
-    in_task = Window.partitionBy("_task", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(in_task), F.lit(0)))
-    per_task = local.groupBy("_task", *keys).agg(F.sum("_n").alias("_total"))
-    earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_task.select("_task", *keys, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    ranks = null_safe_join(local, offsets, ["_task", *keys]).select(
-        *keys, value, (F.lit(1) + F.col("_offset") + F.col("_before")).cast("bigint").alias(name)
-    )
+    totals = _prefix_totals(df, value, keys, descending, None)
+    ranks = totals.select(*keys, value, (F.lit(1) + F.col("_n_before")).cast("bigint").alias(name))
     return null_safe_join(df, ranks, [*keys, value])
 
 
+def running_total_by(
+    df: DataFrame,
+    value: str,
+    weight: str,
+    *,
+    within: Sequence[str] = (),
+    descending: bool = True,
+    name: str = "running_total",
+) -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over rows ordered at or before this row's value (ties included)."""
+    keys = list(within)
+    totals = _prefix_totals(df, value, keys, descending, weight)
+    running = totals.select(*keys, value, (F.col("_w_before") + F.col("_w")).alias(name))
+    return null_safe_join(df, running, [*keys, value])
+
+
 def top_k(
     df: DataFrame,
     group: Sequence[str],

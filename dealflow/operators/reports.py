@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.functions.columns import double_mean, money_sum
-from dealflow.operators.ranking import rank_by
+from dealflow.functions.columns import double_mean, money_sum, rnd, safe_div
+from dealflow.operators.ranking import rank_by, running_total_by
 
 
 def monthly_bookings(deals: DataFrame) -> DataFrame:
@@ -63,3 +63,29 @@ def deal_value_quantiles(deals: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx(value, [0.5, 0.9], accuracy).alias("_q"),
     )
     return g.select("product_series", "won_deals", F.col("_q")[0].alias("p50_value"), F.col("_q")[1].alias("p90_value"))
+
+
+def account_concentration(staged: DataFrame) -> DataFrame:
+    """Each account's share of won revenue, its rank, and the cumulative share down to it.
+
+    ``cumulative_share_pct`` is the share of won revenue held by this account
+    and every account with at least as much revenue: the Pareto curve that
+    shows how much of the business rests on the largest accounts.  The
+    running total is a distributed prefix sum, and the grand total a scalar
+    subquery, so no step orders all accounts in one task.
+    """
+    won = staged.filter(F.col("is_won") & F.col("account").isNotNull())
+    per_account = won.groupBy("account").agg(
+        F.count(F.lit(1)).cast("bigint").alias("won_deals"), money_sum(F.col("close_value")).alias("won_revenue")
+    )
+    total = won.agg(F.sum("close_value").cast("double")).scalar()
+    ranked = rank_by(per_account, "won_revenue", name="revenue_rank")
+    running = running_total_by(ranked, "won_revenue", "won_revenue", name="_running")
+    return running.select(
+        "account",
+        "won_deals",
+        "won_revenue",
+        rnd(safe_div(F.lit(100.0) * F.col("won_revenue").cast("double"), total), 2).alias("revenue_share_pct"),
+        "revenue_rank",
+        rnd(safe_div(F.lit(100.0) * F.col("_running").cast("double"), total), 2).alias("cumulative_share_pct"),
+    )

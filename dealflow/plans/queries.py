@@ -310,6 +310,10 @@ def deal_value_quantiles(spark, root):
     return reports.deal_value_quantiles(_model(spark, root).int_deals_enriched)
 
 
+def account_concentration(spark, root):
+    return reports.account_concentration(_model(spark, root).stg_opportunities)
+
+
 # ---------------------------------------------------------------- quality
 
 
