@@ -4,10 +4,10 @@ deal aging, cohort months and funnel-stage reconstruction.
 Joins are left equi-joins on exact, case-sensitive text; a null key never
 matches and a key listed k times in a dimension repeats the deal k times.
 
-Join strategy.  Each dimension is probed once per build (``limit`` + one
-aggregate, so at most ``broadcast_max_rows + 1`` rows are read): when its row
-count and byte size are under the bounds in ``Rules`` it is broadcast and the
-three joins fuse with the fact scan into one stage with no shuffle.  A larger
+Join strategy.  The dimensions are measured once per build (row count and
+text size in one aggregation job): a dimension under both bounds in ``Rules``
+is broadcast, and the three joins fuse with the fact scan into one stage
+with no shuffle.  A larger
 dimension is left to the sort-merge join, where adaptive execution splits the
 partition of a hot key (one account may carry a large share of all deals)
 into several tasks at run time.
@@ -30,15 +30,15 @@ _ROW_OVERHEAD_BYTES = 64
 def measure_dimensions(dims: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> dict[str, bool]:
     """Which dimensions are proven small enough to copy to every executor.
 
-    One job measures all of them: each dimension contributes at most
-    ``broadcast_max_rows + 1`` rows (``limit``) to a row count and a byte
-    count of its text, so the probe itself stays bounded.
+    One job measures all of them: a row count and the byte length of the
+    text of every row, aggregated partially per task, so each task sends one
+    row however large the dimension is.
     """
     parts = []
     for name, dim in dims.items():
         text = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in dim.columns])
         parts.append(
-            dim.limit(rules.broadcast_max_rows + 1).agg(
+            dim.agg(
                 F.lit(name).alias("dim"),
                 F.count(F.lit(1)).alias("n"),
                 F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("b"),
