@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,20 +27,26 @@ from dealflow.functions.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from dealflow.operators import cohorts, funnel, quality, reps, scoring
 from dealflow.plans.model import CrmModel
 from dealflow.sources.sinks import land_table, register_views, row_counts
+from dealflow.sources.storage import run_concurrently
 
 MART_NAMES = ("mart_funnel_analysis", "mart_rep_performance", "mart_deal_scoring", "mart_cohort_analysis")
 
 
-def compute_marts(model: CrmModel) -> dict[str, DataFrame]:
-    """The four marts as lazy DataFrames over the model."""
+def mart_builders(model: CrmModel) -> dict[str, Callable[[], DataFrame]]:
+    """A function per mart that builds it over the model (the rep mart stores its small rep table while building)."""
     return {
-        "mart_funnel_analysis": funnel.funnel_analysis(model.int_stage_transitions),
-        "mart_rep_performance": reps.rep_performance(model.int_deals_enriched, model.as_of, model.rules),
-        "mart_deal_scoring": scoring.deal_scoring(model.int_deals_enriched, model.broadcastable["products"], model.rules),
-        "mart_cohort_analysis": cohorts.cohort_analysis(model.deals_with_tenure),
+        "mart_funnel_analysis": lambda: funnel.funnel_analysis(model.int_stage_transitions),
+        "mart_rep_performance": lambda: reps.rep_performance(model.int_deals_enriched, model.as_of, model.rules),
+        "mart_deal_scoring": lambda: scoring.deal_scoring(model.int_deals_enriched, model.broadcastable["products"], model.rules),
+        "mart_cohort_analysis": lambda: cohorts.cohort_analysis(model.deals_with_tenure),
     }
 
 
+def compute_marts(model: CrmModel) -> dict[str, DataFrame]:
+    """The four marts as DataFrames over the model."""
+    return {name: build() for name, build in mart_builders(model).items()}
+
+
 def build_marts(
     spark: SparkSession,
     extracts_root: str,
@@ -52,7 +59,9 @@ def build_marts(
     model.materialize_enriched()
     relations = model.relations()
     register_views(spark, relations)
-    stored = {name: land_table(df, output_root, name) for name, df in compute_marts(model).items()}
+    stored = run_concurrently(
+        {name: (lambda build=build, name=name: land_table(build(), output_root, name)) for name, build in mart_builders(model).items()}
+    )
     report = land_table(quality.quality_report({**relations, **stored}), output_root, "quality_report")
     outputs = {**relations, **stored, "quality_report": report}
     return row_counts(outputs, "relation"), report

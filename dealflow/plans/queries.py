@@ -18,7 +18,7 @@ from dealflow.plans import build
 from dealflow.plans.model import CrmModel
 from dealflow.sources import sinks
 from dealflow.sources.extracts import CrmExtracts
-from dealflow.sources.storage import checkpoint_root, cut_lineage, join_path, run_id
+from dealflow.sources.storage import checkpoint_root, cut_lineage, join_path, run_concurrently, run_id
 from dealflow.sources.versioned import DealStateStore, VersionedTable
 from dealflow.streaming import feeds
 from dealflow.streaming.feeds import stream_folders
@@ -135,7 +135,8 @@ def funnel_leaks(spark, root):
 
 
 def funnel_analysis(spark, root):
-    return funnel.funnel_analysis(_model(spark, root).int_stage_transitions)
+    """The funnel mart, stored as ``mart_funnel_analysis``."""
+    return _published(spark, "mart_funnel_analysis", funnel.funnel_analysis(_model(spark, root).int_stage_transitions))
 
 
 def win_rate_by_age(spark, root):
@@ -192,8 +193,9 @@ def global_rank_normalized(spark, root):
 
 
 def rep_performance(spark, root):
+    """The rep mart, stored as ``mart_rep_performance``."""
     m = _model(spark, root)
-    return reps.rep_performance(m.int_deals_enriched, m.as_of, m.rules)
+    return _published(spark, "mart_rep_performance", reps.rep_performance(m.int_deals_enriched, m.as_of, m.rules))
 
 
 def rep_adjusted_revenue(spark, root):
@@ -245,7 +247,9 @@ def deal_tier(spark, root):
 
 
 def deal_scoring(spark, root):
-    return scoring.deal_scoring(*_scoring_inputs(spark, root))
+    """The scoring mart, stored as ``mart_deal_scoring``; returned best first."""
+    mart = scoring.deal_scoring(*_scoring_inputs(spark, root), ordered=False)
+    return _published(spark, "mart_deal_scoring", mart, [F.col("deal_score").desc()])
 
 
 def top_open_deals_per_rep(spark, root):
@@ -280,7 +284,10 @@ def rolling_win_rate_calendar(spark, root):
 
 
 def cohort_analysis(spark, root):
-    return cohorts.cohort_analysis(_model(spark, root).deals_with_tenure)
+    """The cohort mart, stored as ``mart_cohort_analysis``; returned by month, tier and series."""
+    mart = cohorts.cohort_analysis(_model(spark, root).deals_with_tenure, ordered=False)
+    order = [F.col(c).asc_nulls_last() for c in ("engage_cohort_month", "account_size_tier", "product_series")]
+    return _published(spark, "mart_cohort_analysis", mart, order)
 
 
 def tenure_win_rate_trend(spark, root):
@@ -345,7 +352,13 @@ def dedupe_opportunities(spark, root):
 
 
 def quarantine_bad_opportunities(spark, root):
-    return quality.quarantine_bad_opportunities(_raw(spark, root).opportunities)
+    """Validate raw deals: store the clean ones, the failing ones with a reason, and counts per reason."""
+    checked = cut_lineage(quality.validate_opportunities(_raw(spark, root).opportunities))
+    out = _output_root(spark)
+    sinks.land_table(checked.filter(F.col("reason").isNull()).drop("reason"), out, "opportunities_clean")
+    bad = sinks.land_table(checked.filter(F.col("reason").isNotNull()), out, "opportunities_quarantine")
+    sinks.land_table(bad.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")), out, "opportunities_quarantine_counts")
+    return bad
 
 
 def data_dictionary_coverage(spark, root):
@@ -365,8 +378,8 @@ def quality_report(spark, root):
     m = _model(spark, root)
     m.materialize_enriched()
     # each mart feeds two or three checks: store it once (marts are small aggregates)
-    marts = {name: cut_lineage(df) for name, df in build.compute_marts(m).items()}
-    return quality.quality_report({**m.relations(), **marts})
+    marts = run_concurrently({name: (lambda make=make: cut_lineage(make())) for name, make in build.mart_builders(m).items()})
+    return _published(spark, "quality_report", quality.quality_report({**m.relations(), **marts}))
 
 
 # ---------------------------------------------------------------- change feed
@@ -376,6 +389,17 @@ def _updates(spark, root):
     return _raw(spark, root).opportunity_updates
 
 
+def _output_root(spark) -> str:
+    """Where named jobs store their tables: ``spark.dealflow.output.dir``, else under the checkpoint folder."""
+    return spark.conf.get("spark.dealflow.output.dir", None) or join_path(checkpoint_root(spark), "dealflow-output")
+
+
+def _published(spark, name: str, df, order=None):
+    """Store ``df`` as the next version of table ``name`` (replacing the previous build); return the stored rows."""
+    stored = sinks.land_table(df, _output_root(spark), name)
+    return stored.orderBy(*order) if order else stored
+
+
 def _run_folder(spark, name: str) -> str:
     """A fresh folder for one run's stream progress and outputs, under the checkpoint folder."""
     return join_path(checkpoint_root(spark), "dealflow-runs", f"{name}-{run_id()}")
@@ -391,7 +415,14 @@ def upsert_deal_changes(spark, root):
 
 
 def deal_history_snapshot(spark, root):
-    return changes.deal_history(_updates(spark, root))
+    """Maintain the deal history from the change feed as a stream (append and close versions)."""
+    from dealflow.plans.refresh import HistoryRefresh
+
+    base = stream_folders(_run_folder(spark, "history"))
+    history = HistoryRefresh(spark, base["output"])
+    stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
+    feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [history])
+    return history.read()
 
 
 def stage_durations(spark, root):
@@ -456,7 +487,8 @@ def write_marts(spark, root):
     """Store the four marts as folders; rows read back per mart."""
     m = _model(spark, root)
     m.materialize_enriched()
-    return sinks.write_marts(build.compute_marts(m), _run_folder(spark, "marts"))
+    marts = run_concurrently({name: make for name, make in build.mart_builders(m).items()})
+    return sinks.write_marts(marts, _run_folder(spark, "marts"))
 
 
 def register_views(spark, root):

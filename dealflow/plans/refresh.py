@@ -129,3 +129,32 @@ class MartRefresh:
 
     def marts(self) -> dict[str, DataFrame]:
         return {name: self.tables[name].read() for name in TABLES if name.startswith("mart_")}
+
+
+class HistoryRefresh:
+    """Keeps the deal history (every version with its validity interval) current from the stream.
+
+    Each batch's changes are appended to a change log (one folder per batch,
+    rewritten whole on replay).  The versions of the deals a batch touched
+    are then rebuilt from their logged changes, which closes the previous
+    current version and places late changes in order, and spliced into the
+    previous history version; other deals' rows are kept as they are.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log_root = join_path(root, "change_log")
+        self.history = VersionedTable(spark, join_path(root, "history"))
+
+    def __call__(self, change: StateChange) -> None:
+        batch = change.batch.filter(F.col("opportunity_id").isNotNull())
+        batch.write.mode("overwrite").parquet(join_path(self.log_root, f"batch={change.version}"))
+        touched = batch.select("opportunity_id").distinct()
+        logged = self.spark.read.parquet(self.log_root).filter(F.col("batch") <= change.version).drop("batch")
+        fresh = changes.deal_history(logged.join(touched, "opportunity_id", "left_semi"))
+        previous = self.history.read()
+        kept = previous.join(touched, "opportunity_id", "left_anti") if previous is not None else None
+        self.history.write(fresh if kept is None else kept.unionByName(fresh), change.version)
+
+    def read(self) -> DataFrame | None:
+        return self.history.read()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.sources.extracts import CrmExtracts
-from dealflow.sources.storage import join_path
+from dealflow.sources.storage import join_path, run_concurrently
 from dealflow.sources.versioned import VersionedTable
 
 RAW_TABLES = ("opportunities", "accounts", "sales_teams", "products")
@@ -57,11 +57,12 @@ def load_data_dictionary(extracts: CrmExtracts, root: str) -> DataFrame:
 
 def write_marts(marts: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Write each mart to its own folder, replacing any previous copy; one row per mart read back."""
-    stored = {}
-    for name, df in marts.items():
+    def store(name: str, df: DataFrame) -> DataFrame:
         path = join_path(root, name)
         df.write.mode("overwrite").parquet(path)
-        stored[name] = df.sparkSession.read.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    stored = run_concurrently({name: (lambda name=name, df=df: store(name, df)) for name, df in marts.items()})
     return row_counts(stored, "mart")
 
 

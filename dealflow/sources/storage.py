@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +58,14 @@ def run_id() -> str:
 
 def join_path(*parts: str) -> str:
     return os.path.join(*parts)
+
+
+def run_concurrently(jobs: Mapping[str, Callable[[], object]], max_workers: int = 4) -> dict[str, object]:
+    """Run independent Spark actions from a small thread pool; results by name.
+
+    Spark schedules the jobs of all threads together, so stages of small or
+    narrow jobs fill cores that one job alone would leave idle.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}

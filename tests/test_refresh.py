@@ -44,3 +44,19 @@ def test_incremental_marts_equal_full_rebuild(spark, sf001):
     got = refresh.marts()
     for name, df in expected.items():
         assert _multiset(got[name].select(*df.columns)) == _multiset(df), name
+
+
+def test_streamed_history_equals_batch_history(spark, sf001):
+    from dealflow.operators import changes
+    from dealflow.plans.refresh import HistoryRefresh
+
+    updates = CrmModel.from_folder(spark, sf001).extracts.opportunity_updates
+    arrival = updates.withColumn("_part", F.ntile(PARTS).over(Window.orderBy("loaded_at", "change_id")))
+    root = tempfile.mkdtemp(prefix="history-")
+    inbox = os.path.join(root, "inbox")
+    for i in range(PARTS):
+        arrival.filter(F.col("_part") == i + 1).drop("_part").coalesce(1).write.mode("append").parquet(inbox)
+    history = HistoryRefresh(spark, os.path.join(root, "out"))
+    store = DealStateStore(spark, os.path.join(root, "state"))
+    feeds.maintain_deal_state(feeds.read_change_stream(spark, inbox, max_files_per_trigger=1), store, os.path.join(root, "ck"), [history])
+    assert _multiset(history.read()) == _multiset(changes.deal_history(updates))
