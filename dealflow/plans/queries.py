@@ -421,7 +421,7 @@ def deal_history_snapshot(spark, root):
     base = stream_folders(_run_folder(spark, "history"))
     history = HistoryRefresh(spark, base["output"])
     stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
-    feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [history])
+    feeds.for_each_batch(stream, base["checkpoint"], [history.apply])
     return history.read()
 
 

@@ -147,14 +147,18 @@ class HistoryRefresh:
         self.history = VersionedTable(spark, join_path(root, "history"))
 
     def __call__(self, change: StateChange) -> None:
-        batch = change.batch.filter(F.col("opportunity_id").isNotNull())
-        batch.write.mode("overwrite").parquet(join_path(self.log_root, f"batch={change.version}"))
+        self.apply(change.batch, change.version)
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        """Fold one batch of changes into the history (usable directly with ``feeds.for_each_batch``)."""
+        batch = batch.filter(F.col("opportunity_id").isNotNull())
+        batch.write.mode("overwrite").parquet(join_path(self.log_root, f"batch={version}"))
         touched = batch.select("opportunity_id").distinct()
-        logged = self.spark.read.parquet(self.log_root).filter(F.col("batch") <= change.version).drop("batch")
+        logged = self.spark.read.parquet(self.log_root).filter(F.col("batch") <= version).drop("batch")
         fresh = changes.deal_history(logged.join(touched, "opportunity_id", "left_semi"))
-        previous = self.history.read()
+        previous = self.history.read_before(version)
         kept = previous.join(touched, "opportunity_id", "left_anti") if previous is not None else None
-        self.history.write(fresh if kept is None else kept.unionByName(fresh), change.version)
+        self.history.write(fresh if kept is None else kept.unionByName(fresh), version)
 
     def read(self) -> DataFrame | None:
         return self.history.read()

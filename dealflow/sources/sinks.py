@@ -37,7 +37,7 @@ def land_table(df: DataFrame, root: str, name: str) -> DataFrame:
     table = VersionedTable(df.sparkSession, join_path(root, name))
     version = next_version(table)
     table.write(df, version)
-    return table.read()
+    return df.sparkSession.read.parquet(table.path(version))
 
 
 def load_crm_extracts(extracts: CrmExtracts, root: str) -> DataFrame:

@@ -96,6 +96,26 @@ def run_change_counts(
     return query
 
 
+def for_each_batch(
+    stream: DataFrame,
+    checkpoint: str,
+    steps: Sequence[Callable[[DataFrame, int], None]],
+    *,
+    available_now: bool = True,
+    processing_time: str | None = None,
+):
+    """Run ``steps(batch, batch_id)`` on every micro-batch of ``stream``."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        for step in steps:
+            step(batch, batch_id)
+
+    query = _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now, processing_time)
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def maintain_deal_state(
     stream: DataFrame,
     store: DealStateStore,
