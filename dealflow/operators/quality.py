@@ -90,9 +90,6 @@ def declared_checks() -> list[Check]:
     ]
 
 
-REPORT_SCHEMA = "model string, column_name string, check_name string, failures bigint"
-
-
 def _row_checks(model: str, df: DataFrame, checks: list[Check]) -> DataFrame:
     """All null, accepted-value and deal-value checks of one relation in one aggregation."""
     aggs = []

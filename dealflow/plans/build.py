@@ -29,9 +29,6 @@ from dealflow.plans.model import CrmModel
 from dealflow.sources.sinks import land_table, register_views, row_counts
 from dealflow.sources.storage import run_concurrently
 
-MART_NAMES = ("mart_funnel_analysis", "mart_rep_performance", "mart_deal_scoring", "mart_cohort_analysis")
-
-
 def mart_builders(model: CrmModel) -> dict[str, Callable[[], DataFrame]]:
     """A function per mart that builds it over the model (the rep mart stores its small rep table while building)."""
     return {

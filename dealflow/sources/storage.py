@@ -2,9 +2,7 @@
 
 Iterative jobs cut their lineage with reliable checkpoints, which Spark
 writes under the session's ``spark.checkpoint.dir``: on a cluster that is a
-shared folder every executor and a restarted driver can read.  Outputs go
-under the folder a caller names, or by default under the session's
-warehouse folder.
+shared folder every executor and a restarted driver can read.
 """
 
 from __future__ import annotations
@@ -44,13 +42,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def output_root(spark: SparkSession, root: str | None = None) -> str:
-    """Folder for written tables: ``root`` if given, else the warehouse folder."""
-    if root:
-        return root
-    return spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
-
-
 def run_id() -> str:
     """A fresh identifier for one run's output versions."""
     return uuid.uuid4().hex[:12]

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dealflow.operators import cohorts, enrich, funnel, scoring
+from dealflow.operators import cohorts, funnel, scoring
 from dealflow.plans import queries
 from dealflow.plans.model import CrmModel
 
