@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.functions.columns import month_of, utc_date
+from dealflow.functions.columns import month_of, rnd, utc_date
 
 STATE_COLUMNS = (
     "opportunity_id",
@@ -162,3 +162,24 @@ def daily_bookings(state: DataFrame) -> DataFrame:
 def as_opportunities(state: DataFrame) -> DataFrame:
     """A current-state deal table in the raw deal extract's shape."""
     return state.select("opportunity_id", "sales_agent", "product", "account", "deal_stage", "engage_date", "close_date", "close_value")
+
+
+VELOCITY_KEYS = ("product_series", "account_size_tier", "regional_office")
+
+
+def stage_velocity_by_segment(durations: DataFrame, deals: DataFrame) -> DataFrame:
+    """Measured stage timing per product series, size tier and office.
+
+    ``durations`` is ``stage_durations`` output; ``deals`` are enriched
+    current deal states (one row per deal and matching dimension row), which
+    give each deal its segment.  Deals deleted in the feed have no current
+    state and are left out.  Means skip deals that never reached the stage.
+    """
+    joined = deals.select("opportunity_id", *VELOCITY_KEYS).join(durations, "opportunity_id")
+    return joined.groupBy(*VELOCITY_KEYS).agg(
+        F.count(F.lit(1)).cast("bigint").alias("deals"),
+        F.count("engaged_at").cast("bigint").alias("engaged_deals"),
+        F.count("closed_at").cast("bigint").alias("closed_deals"),
+        rnd(F.avg("days_to_engage"), 1).alias("avg_days_to_engage"),
+        rnd(F.avg("days_engaged_to_close"), 1).alias("avg_days_engaged_to_close"),
+    )

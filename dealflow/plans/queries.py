@@ -429,6 +429,15 @@ def stage_durations(spark, root):
     return changes.stage_durations(_updates(spark, root))
 
 
+def stage_velocity_by_segment(spark, root):
+    """Measured days to engage and to close per product series, size tier and office."""
+    m = _model(spark, root)
+    updates = _updates(spark, root)
+    state = staging.stage_opportunities(changes.as_opportunities(changes.current_deals(updates)))
+    current = enrich.enrich_deals(state, m.stg_sales_teams, m.stg_accounts, m.stg_products, m.as_of, m.rules, m.broadcastable)
+    return changes.stage_velocity_by_segment(changes.stage_durations(updates), current)
+
+
 def late_change_report(spark, root):
     return changes.late_changes(_updates(spark, root))
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dealflow.operators import cohorts, funnel, scoring
+from dealflow.operators import cohorts, funnel, reps, scoring
 from dealflow.plans import queries
 from dealflow.plans.model import CrmModel
 
@@ -33,8 +33,6 @@ def test_enrichment_multiplies_deals_only_by_repeated_keys(model):
 
 
 def test_rep_counts_add_up(model):
-    from dealflow.operators import reps
-
     bad = reps.rep_stats(model.int_deals_enriched).filter(F.col("deals_won") + F.col("deals_lost") + F.col("deals_open") != F.col("total_deals"))
     assert bad.count() == 0
 
@@ -70,15 +68,31 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["funnel_analysis", "deal_scoring", "cohort_analysis", "enrich_deals", "stage_durations", "dedupe_opportunities"])
-def test_plans_stay_in_the_jvm_and_avoid_cartesian_products(spark, sf001, name):
+def _computations(model):
+    return {
+        "funnel_analysis": lambda: funnel.funnel_analysis(model.int_stage_transitions),
+        "deal_scoring": lambda: scoring.deal_scoring(model.int_deals_enriched, model.broadcastable["products"]),
+        "cohort_analysis": lambda: cohorts.cohort_analysis(model.deals_with_tenure),
+        "rep_stats": lambda: reps.rep_stats(model.int_deals_enriched),
+    }
+
+
+@pytest.mark.parametrize("name", ["funnel_analysis", "deal_scoring", "cohort_analysis", "rep_stats"])
+def test_mart_plans_stay_in_the_jvm_and_avoid_cartesian_products(model, name):
+    plan = _plan(_computations(model)[name]())
+    for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert forbidden not in plan
+
+
+@pytest.mark.parametrize("name", ["enrich_deals", "stage_durations", "dedupe_opportunities", "observed_funnel_counts"])
+def test_job_plans_stay_in_the_jvm_and_avoid_cartesian_products(spark, sf001, name):
     plan = _plan(getattr(queries, name)(spark, sf001))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
 
 
-def test_star_join_is_broadcast_and_filters_reach_the_scan(spark, sf001):
-    df = queries.funnel_analysis(spark, sf001)
+def test_star_join_is_broadcast_and_filters_reach_the_scan(spark, model):
+    df = funnel.funnel_analysis(model.int_stage_transitions)
     plan = _plan(df)
     assert plan.count("BroadcastHashJoin") >= 3
     assert "SortMergeJoin" not in plan
