@@ -151,11 +151,16 @@ def change_counts(updates: DataFrame) -> DataFrame:
 
 
 def daily_bookings(state: DataFrame) -> DataFrame:
-    """Won deals and booked value per close day over a current-state deal table."""
+    """Won deals and booked value per close day over a current-state deal table.
+
+    Values are added in exact decimal arithmetic (nine places) and converted
+    to double once, so the total does not depend on row order, partitioning
+    or batch boundaries.
+    """
     won = state.filter((F.col("deal_stage") == F.lit("Won")) & F.col("close_date").isNotNull())
     return won.groupBy("close_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("won_deals"),
-        F.coalesce(F.sum("close_value"), F.lit(0.0)).alias("booked_value"),
+        F.coalesce(F.sum(F.col("close_value").cast("decimal(38,9)")).cast("double"), F.lit(0.0)).alias("booked_value"),
     )
 
 

@@ -56,22 +56,63 @@ class VersionedTable:
         return None if row is None or row["v"] is None else self.spark.read.parquet(self.path(row["v"]))
 
 
-class DealStateStore(VersionedTable):
+class DealStateStore:
     """Current state of every deal, merged from batches of the change feed.
 
     The stored table keeps, per deal, its last change by ``(changed_at,
     change_id)`` including deletes (tombstones), so a late change older than
     the stored one never overwrites it and a deleted deal stays deleted.
-    Merging is idempotent: replaying a batch yields the same state.
+
+    Deals are spread over ``buckets`` by a hash of their id.  A batch rewrites
+    only the buckets it touches, into ``<root>/data/v=<version>/bucket=<b>``,
+    and then commits a manifest version (one row per bucket: the version
+    holding its newest data).  Readers follow the manifest, so they see whole
+    batches only, and the state before any batch stays readable.  Merging is
+    idempotent: replaying a batch yields the same state.
     """
 
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root
+        self.buckets = buckets
+        self.manifest = VersionedTable(spark, join_path(root, "manifest"))
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(F.col("opportunity_id")), F.lit(self.buckets)).cast("int")
+
+    def _data(self, version: int) -> str:
+        return join_path(self.root, "data", f"v={version:012d}")
+
+    def _state(self, manifest: DataFrame | None) -> DataFrame | None:
+        if manifest is None:
+            return None
+        paths = [join_path(self._data(r["version"]), f"bucket={r['bucket']}") for r in manifest.collect()]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def latest_version(self) -> int | None:
+        return self.manifest.latest_version()
+
+    def read(self) -> DataFrame | None:
+        return self._state(self.manifest.read())
+
+    def read_before(self, version: int) -> DataFrame | None:
+        return self._state(self.manifest.read_before(version))
+
     def merge(self, batch: DataFrame, version: int) -> DataFrame:
-        incoming = changes.latest_changes(batch)
-        previous = self.read()
-        combined = incoming if previous is None else previous.unionByName(incoming)
-        merged = changes.latest_changes(combined)
-        self.write(merged, version)
-        return self.spark.read.parquet(self.path(version))
+        incoming = changes.latest_changes(batch).withColumn("bucket", self._bucket())
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        before = self.manifest.read_before(version)
+        holders = {} if before is None else {r["bucket"]: r["version"] for r in before.collect()}
+        paths = [join_path(self._data(holders[b]), f"bucket={b}") for b in touched if b in holders]
+        combined = incoming.drop("bucket")
+        if paths:
+            combined = self.spark.read.parquet(*paths).unionByName(combined)
+        merged = changes.latest_changes(combined).withColumn("bucket", self._bucket())
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(self._data(version))
+        holders.update({b: version for b in touched})
+        rows = sorted(holders.items())
+        self.manifest.write(self.spark.createDataFrame(rows, "bucket int, version long"), version)
+        return self.read()
 
     def current(self) -> DataFrame | None:
         stored = self.read()

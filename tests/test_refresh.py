@@ -14,12 +14,13 @@ from dealflow.plans.model import CrmModel
 from dealflow.plans.refresh import MartRefresh
 from dealflow.sources.versioned import DealStateStore
 from dealflow.streaming import feeds
+from tests.compare import rows_of_spark
 
 PARTS = 4
 
 
 def _multiset(df):
-    return Counter(tuple(r) for r in df.collect())
+    return Counter(rows_of_spark(df))
 
 
 def test_incremental_marts_equal_full_rebuild(spark, sf001):

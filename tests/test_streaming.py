@@ -19,6 +19,7 @@ from dealflow.operators import changes
 from dealflow.sources.extracts import CrmExtracts
 from dealflow.sources.versioned import DealStateStore, VersionedTable
 from dealflow.streaming import feeds
+from tests.compare import rows_of_spark
 
 PARTS = 6
 
@@ -37,7 +38,7 @@ def _write_parts(chunks, folder):
 
 
 def _multiset(df):
-    return Counter(tuple(r) for r in df.collect())
+    return Counter(rows_of_spark(df))
 
 
 def test_deal_state_resumes_and_matches_batch(spark, feed):
