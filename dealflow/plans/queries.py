@@ -467,21 +467,22 @@ def streaming_daily_bookings(spark, root):
 
 
 def streaming_deal_scoring(spark, root):
-    """Open-deal scores recomputed from the merged deal state after every micro-batch."""
+    """Open-deal scores kept current as the change feed streams in (incremental rescoring)."""
+    from dealflow.plans.refresh import ScoreRefresh
+
     m = _model(spark, root)
     base = stream_folders(_run_folder(spark, "deal-scoring"))
-    output = VersionedTable(spark, base["output"])
     teams, accounts, products = m.stg_sales_teams, m.stg_accounts, m.stg_products
     small = m.broadcastable
 
-    def rescore(change):
-        staged = staging.stage_opportunities(changes.as_opportunities(change.current))
-        deals = enrich.enrich_deals(staged, teams, accounts, products, m.as_of, m.rules, small)
-        output.write(scoring.deal_scoring(deals, small["products"], m.rules, ordered=False), change.version)
+    def enrich_state(state):
+        staged = staging.stage_opportunities(changes.as_opportunities(state))
+        return enrich.enrich_deals(staged, teams, accounts, products, m.as_of, m.rules, small)
 
+    scores = ScoreRefresh(spark, base["output"], enrich_state, small["products"], m.rules)
     stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
-    feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [rescore])
-    return output.read().orderBy(F.col("deal_score").desc())
+    feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [scores])
+    return scores.scores.read().orderBy(F.col("deal_score").desc())
 
 
 # ---------------------------------------------------------------- landing and publishing

@@ -13,8 +13,9 @@ previous version:
 * cohort mart: the engage months of the changed deals and of every deal of a
   rep whose tenure bucket moved; the rolling rate is recomputed over the
   (aggregated) cohort table;
-* scoring mart: rebuilt from the state, since segment history depends on
-  every closed deal.
+* scoring mart: segment win-rate counts are updated from the changed deals
+  and only changed deals and open deals of segments whose rounded rate
+  moved are rescored (``ScoreRefresh``).
 
 Each mart is written as a version numbered by batch, so a replayed batch
 rewrites the same version and readers only ever see complete marts.
@@ -25,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.functions.columns import count_if, pct
 from dealflow.functions.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from dealflow.operators import changes, cohorts, enrich, funnel, reps, scoring, staging
 from dealflow.operators.ranking import null_safe_join
@@ -45,6 +47,76 @@ def _anti(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return null_safe_join(df, keys.select(column).distinct(), [column], "left_anti")
 
 
+SEGMENT = ("product_series", "account_size_tier")
+
+
+class ScoreRefresh:
+    """Keeps open-deal scores current from deal-state batches without rescoring every deal.
+
+    Closed and won counts per segment are kept as a table and updated from
+    the changed deals only (minus their previous version, plus their new
+    one: exact integer arithmetic).  A batch then rescores the changed deals
+    and the open deals of segments whose rounded win rate moved, and splices
+    them into the previous scores.  A null series or tier never matches a
+    segment, so such deals never need rescoring for history.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, enrich_state, products_small: bool = False, rules: Rules = DEFAULT_RULES):
+        self.spark = spark
+        self.counts = VersionedTable(spark, join_path(root, "segment_counts"))
+        self.scores = VersionedTable(spark, join_path(root, "scores"))
+        self.enrich_state = enrich_state
+        self.products_small = products_small
+        self.rules = rules
+
+    def _score(self, deals: DataFrame, counts: DataFrame) -> DataFrame:
+        rates = counts.select(*SEGMENT, pct("won", "closed").alias("segment_win_rate_pct"))
+        rates = F.broadcast(rates) if self.products_small else rates
+        open_rows = deals.filter(~F.col("is_closed")).join(rates, list(SEGMENT), "left")
+        with_history = open_rows.withColumn("segment_win_rate_pct", F.coalesce(F.col("segment_win_rate_pct"), F.lit(0.0)))
+        return scoring.score_columns(with_history, self.rules).select(*scoring.DEAL_SCORING_COLUMNS)
+
+    @staticmethod
+    def _closed_counts(deals: DataFrame, sign: int) -> DataFrame:
+        closed = deals.filter(F.col("is_closed"))
+        return closed.groupBy(*SEGMENT).agg(
+            (F.count(F.lit(1)) * F.lit(sign)).cast("bigint").alias("closed"),
+            (count_if(F.col("is_won")) * F.lit(sign)).cast("bigint").alias("won"),
+        )
+
+    def __call__(self, change: StateChange, deals: DataFrame | None = None) -> DataFrame:
+        deals = cut_lineage(self.enrich_state(change.current)) if deals is None else deals
+        previous_counts = self.counts.read_before(change.version)
+        previous_scores = self.scores.read_before(change.version)
+        if change.previous is None or previous_counts is None or previous_scores is None:
+            counts = self._closed_counts(deals, 1)
+            self.counts.write(counts, change.version)
+            self.scores.write(self._score(deals, self.counts.read()), change.version)
+            return self.scores.read()
+
+        touched = change.batch.filter(F.col("opportunity_id").isNotNull()).select("opportunity_id").distinct()
+        before = self.enrich_state(change.previous.join(touched, "opportunity_id", "left_semi"))
+        after = deals.join(touched, "opportunity_id", "left_semi")
+        delta = self._closed_counts(after, 1).unionByName(self._closed_counts(before, -1))
+        summed = previous_counts.unionByName(delta).groupBy(*SEGMENT).agg(F.sum("closed").alias("closed"), F.sum("won").alias("won"))
+        counts = cut_lineage(summed.filter(F.col("closed") > 0).select(*SEGMENT, F.col("closed").cast("bigint"), F.col("won").cast("bigint")))
+        self.counts.write(counts, change.version)
+        counts = self.counts.read()
+
+        old_rates = previous_counts.select(*SEGMENT, pct("won", "closed").alias("_old"))
+        new_rates = counts.select(*SEGMENT, pct("won", "closed").alias("_new"))
+        moved = (
+            old_rates.join(new_rates, list(SEGMENT), "full")
+            .filter(~F.col("_old").eqNullSafe(F.col("_new")))
+            .select(*SEGMENT)
+        )
+        stale = deals.join(moved, list(SEGMENT), "left_semi").select("opportunity_id").unionByName(touched).distinct()
+        rescored = self._score(deals.join(stale, "opportunity_id", "left_semi"), counts)
+        kept = previous_scores.join(stale, "opportunity_id", "left_anti")
+        self.scores.write(kept.unionByName(rescored), change.version)
+        return self.scores.read()
+
+
 class MartRefresh:
     def __init__(
         self,
@@ -64,6 +136,7 @@ class MartRefresh:
         self.small = broadcastable or enrich.measure_dimensions(
             {"sales_teams": teams, "accounts": accounts, "products": products}, rules
         )
+        self.scoring = ScoreRefresh(spark, join_path(root, "scoring"), self.enriched, self.small["products"], rules)
 
     def enriched(self, state: DataFrame) -> DataFrame:
         staged = staging.stage_opportunities(changes.as_opportunities(state))
@@ -75,19 +148,20 @@ class MartRefresh:
 
     def __call__(self, change: StateChange) -> None:
         deals = cut_lineage(self.enriched(change.current))
-        previous = {name: table.read() for name, table in self.tables.items()}
+        previous = {name: table.read_before(change.version) for name, table in self.tables.items()}
         if change.previous is None or any(df is None for df in previous.values()):
-            self.rebuild(deals, change.version)
+            self.rebuild(deals, change)
         else:
             self.update(deals, change, previous)
 
-    def rebuild(self, deals: DataFrame, version: int) -> None:
+    def rebuild(self, deals: DataFrame, change: StateChange) -> None:
+        version = change.version
         self._write("mart_funnel_analysis", funnel.funnel_analysis(enrich.stage_transitions(deals, self.rules)), version)
         stats = self._write("rep_stats", reps.rep_stats(deals, self.as_of, self.rules), version)
         self._write("mart_rep_performance", reps.rank_reps(stats), version)
         table = self._write("cohort_table", cohorts.cohort_table(cohorts.attach_rep_tenure(deals, self.as_of, self.rules)), version)
         self._write("mart_cohort_analysis", cohorts.add_rolling(table, ordered=False), version)
-        self._write("mart_deal_scoring", scoring.deal_scoring(deals, self.small["products"], self.rules, ordered=False), version)
+        self._write("mart_deal_scoring", self.scoring(change, deals), version)
 
     def update(self, deals: DataFrame, change: StateChange, previous: dict[str, DataFrame]) -> None:
         version = change.version
@@ -124,8 +198,8 @@ class MartRefresh:
         table = self._write("cohort_table", _anti(previous["cohort_table"], cohort_months, MONTH).unionByName(fresh_table), version)
         self._write("mart_cohort_analysis", cohorts.add_rolling(table, ordered=False), version)
 
-        # scoring: segment history depends on every closed deal
-        self._write("mart_deal_scoring", scoring.deal_scoring(deals, self.small["products"], self.rules, ordered=False), version)
+        # scoring: changed deals and open deals of segments whose win rate moved
+        self._write("mart_deal_scoring", self.scoring(change, deals), version)
 
     def marts(self) -> dict[str, DataFrame]:
         return {name: self.tables[name].read() for name in TABLES if name.startswith("mart_")}

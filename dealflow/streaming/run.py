@@ -23,7 +23,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from dealflow.functions.rules import DEFAULT_AS_OF
-from dealflow.operators import changes, enrich, scoring, staging
+from dealflow.operators import changes, enrich, staging
 from dealflow.plans.model import CrmModel
 from dealflow.sources.storage import join_path
 from dealflow.sources.versioned import DealStateStore, VersionedTable
@@ -37,15 +37,15 @@ def _state_steps(spark: SparkSession, args) -> list:
         bookings = VersionedTable(spark, join_path(args.output, "bookings"))
         steps.append(lambda change: bookings.write(changes.daily_bookings(change.current), change.version))
     if model is not None and "scores" in args.refresh:
-        scores = VersionedTable(spark, join_path(args.output, "scores"))
+        from dealflow.plans.refresh import ScoreRefresh
+
         small = model.broadcastable
 
-        def rescore(change):
-            staged = staging.stage_opportunities(changes.as_opportunities(change.current))
-            deals = enrich.enrich_deals(staged, model.stg_sales_teams, model.stg_accounts, model.stg_products, model.as_of, model.rules, small)
-            scores.write(scoring.deal_scoring(deals, small["products"], model.rules, ordered=False), change.version)
+        def enrich_state(state):
+            staged = staging.stage_opportunities(changes.as_opportunities(state))
+            return enrich.enrich_deals(staged, model.stg_sales_teams, model.stg_accounts, model.stg_products, model.as_of, model.rules, small)
 
-        steps.append(rescore)
+        steps.append(ScoreRefresh(spark, join_path(args.output, "scores"), enrich_state, small["products"], model.rules))
     if model is not None and "marts" in args.refresh:
         from dealflow.plans.refresh import MartRefresh
 
