@@ -76,6 +76,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", default=str(DEFAULT_AS_OF))
     parser.add_argument("--every", default=None, help='processing interval, e.g. "5 minutes"; omit to stop when caught up')
     parser.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    parser.add_argument("--state-buckets", type=int, default=64, help="hash buckets of the deal-state table")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"dealflow-{args.job}").getOrCreate()
@@ -86,7 +87,7 @@ def main(argv: list[str] | None = None) -> None:
             stream, VersionedTable(spark, args.output), args.checkpoint, available_now=available_now, processing_time=args.every
         )
     else:
-        store = DealStateStore(spark, join_path(args.output, "state"))
+        store = DealStateStore(spark, join_path(args.output, "state"), buckets=args.state_buckets)
         query = feeds.maintain_deal_state(
             stream, store, args.checkpoint, _state_steps(spark, args), available_now=available_now, processing_time=args.every
         )
