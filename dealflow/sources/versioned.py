@@ -102,7 +102,10 @@ class DealStateStore:
         incoming = changes.latest_changes(batch).withColumn("bucket", self._bucket())
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         before = self.manifest.read_before(version)
-        holders = {} if before is None else {r["bucket"]: r["version"] for r in before.collect()}
+        listed = [] if before is None else before.collect()
+        if any(r["buckets"] != self.buckets for r in listed):
+            raise ValueError(f"state at {self.root} uses another bucket count than {self.buckets}")
+        holders = {r["bucket"]: r["version"] for r in listed}
         paths = [join_path(self._data(holders[b]), f"bucket={b}") for b in touched if b in holders]
         combined = incoming.drop("bucket")
         if paths:
@@ -110,8 +113,8 @@ class DealStateStore:
         merged = changes.latest_changes(combined).withColumn("bucket", self._bucket())
         merged.write.mode("overwrite").partitionBy("bucket").parquet(self._data(version))
         holders.update({b: version for b in touched})
-        rows = sorted(holders.items())
-        self.manifest.write(self.spark.createDataFrame(rows, "bucket int, version long"), version)
+        rows = [(b, v, self.buckets) for b, v in sorted(holders.items())]
+        self.manifest.write(self.spark.createDataFrame(rows, "bucket int, version long, buckets int"), version)
         return self.read()
 
     def current(self) -> DataFrame | None:

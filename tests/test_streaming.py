@@ -84,3 +84,11 @@ def test_change_counts_resume_and_dedupe(spark, feed):
     _write_parts(chunks[PARTS // 2 :], inbox)
     feeds.run_change_counts(feeds.read_change_stream(spark, inbox, max_files_per_trigger=1), output, checkpoint)
     assert _multiset(output.read()) == _multiset(changes.change_counts(updates))
+
+
+def test_state_store_refuses_another_bucket_count(spark, feed):
+    _, chunks = feed
+    root = tempfile.mkdtemp(prefix="feed-buckets-")
+    DealStateStore(spark, root, buckets=8).merge(chunks[0], 0)
+    with pytest.raises(ValueError):
+        DealStateStore(spark, root, buckets=16).merge(chunks[1], 1)
