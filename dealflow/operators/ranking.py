@@ -10,6 +10,8 @@ answers while keeping the work spread out:
   and adds the totals of earlier tasks (a table of at most one row per task
   and group).  Equal values always land in the same task, so ties share a
   rank and leave gaps, exactly like SQL ``rank()``.
+* ``rank_many`` ranks several problems (e.g. per office and overall) in
+  one such pass.
 * ``running_total_by`` uses the same pass to add a weight's running total
   in value order (ties included), e.g. a cumulative revenue share.
 * ``top_k`` selects the first ``k`` rows per group in two phases: first per
@@ -89,6 +91,34 @@ def rank_by(
     return null_safe_join(df, ranks, [*keys, value])
 
 
+def rank_many(df: DataFrame, specs: Sequence[tuple[str, str, str | None]], *, descending: bool = True) -> DataFrame:
+    """Several ``rank_by`` columns in one distributed pass.
+
+    ``specs`` lists ``(name, value column, optional partition column)``.  The
+    rank problems are stacked into one table keyed by problem and partition
+    value (values as ``decimal(38,6)``, which keeps the order and the ties of
+    money and two-place doubles), ranked together, and joined back.
+    """
+    parts = []
+    for i, (_, value, within) in enumerate(specs):
+        group = F.col(within).cast("string") if within else F.lit(None).cast("string")
+        parts.append(df.select(F.lit(i).alias("_problem"), group.alias("_group"), F.col(value).cast("decimal(38,6)").alias("_value")))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    totals = _prefix_totals(stacked, "_value", ["_problem", "_group"], descending, None)
+    ranks = totals.select("_problem", "_group", "_value", (F.lit(1) + F.col("_n_before")).cast("bigint").alias("_rank"))
+    out = df
+    for i, (name, value, within) in enumerate(specs):
+        mine = ranks.filter(F.col("_problem") == F.lit(i)).select(
+            F.col("_group").alias("_g"), F.col("_value").alias("_v"), F.col("_rank").alias(name)
+        )
+        group = F.col(within).cast("string") if within else F.lit(None).cast("string")
+        keyed = out.withColumn("_g", group).withColumn("_v", F.col(value).cast("decimal(38,6)"))
+        out = null_safe_join(keyed, mine, ["_g", "_v"]).drop("_g", "_v")
+    return out
+
+
 def running_total_by(
     df: DataFrame,
     value: str,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.columns import count_if, decimal_mean, double_mean, money_sum, pct, rnd, safe_div
 from dealflow.functions.rules import DEFAULT_RULES, Rules
 from dealflow.operators.enrich import _as_date
-from dealflow.operators.ranking import null_safe_join, rank_by
+from dealflow.operators.ranking import null_safe_join, rank_by, rank_many
 from dealflow.sources.storage import cut_lineage
 
 REP_KEYS = ("sales_agent", "manager", "regional_office")
@@ -165,9 +165,14 @@ def rank_reps(reps: DataFrame) -> DataFrame:
         *reps.columns, "region_avg_revenue", _quality_index().alias("territory_quality_index"), _adjusted(w).alias("territory_adjusted_revenue")
     )
     scored = cut_lineage(scored)
-    ranked = rank_by(scored, "total_revenue", within=["regional_office"], name="rank_in_region")
-    ranked = rank_by(ranked, "total_revenue", name="global_rank_raw")
-    ranked = rank_by(ranked, "territory_adjusted_revenue", name="global_rank_normalized")
+    ranked = rank_many(
+        scored,
+        [
+            ("rank_in_region", "total_revenue", "regional_office"),
+            ("global_rank_raw", "total_revenue", None),
+            ("global_rank_normalized", "territory_adjusted_revenue", None),
+        ],
+    )
     return ranked.select(*REP_PERFORMANCE_COLUMNS)
 
 

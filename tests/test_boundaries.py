@@ -163,3 +163,16 @@ def test_top_k_per_rep_is_exact_for_a_hot_rep(spark):
     assert sorted((r["rep"], r["position"], r["id"]) for r in got) == sorted(
         [("hot", i + 1, r[1]) for i, r in enumerate(expected_hot)] + [("cold", 1, "c1"), ("cold", 2, "c2")]
     )
+
+
+def test_rank_many_equals_separate_ranks(spark):
+    from collections import Counter
+
+    from dealflow.operators.ranking import rank_by, rank_many
+
+    rows = [(f"k{i}", ["E", "W", None][i % 3], float((i * 7) % 5), None if i % 4 == 0 else float(i % 6)) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, office string, a double, b double")
+    together = rank_many(df, [("ra", "a", "office"), ("rb", "b", None), ("rc", "a", None)])
+    apart = rank_by(rank_by(rank_by(df, "a", within=["office"], name="ra"), "b", name="rb"), "a", name="rc")
+    cols = ["k", "office", "a", "b", "ra", "rb", "rc"]
+    assert Counter(tuple(r) for r in together.select(*cols).collect()) == Counter(tuple(r) for r in apart.select(*cols).collect())
