@@ -9,7 +9,7 @@ live in ``dealflow.operators``.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.rules import DEFAULT_AS_OF
@@ -35,323 +35,323 @@ def _raw(spark: SparkSession, root: str) -> CrmExtracts:
 # ---------------------------------------------------------------- staging
 
 
-def clean_opportunities(spark, root):
+def clean_opportunities(spark: SparkSession, root: str) -> DataFrame:
     return staging.clean_opportunities(_raw(spark, root).opportunities)
 
 
-def deal_outcome_flags(spark, root):
+def deal_outcome_flags(spark: SparkSession, root: str) -> DataFrame:
     return staging.deal_outcome_flags(_raw(spark, root).opportunities)
 
 
-def days_to_close(spark, root):
+def days_to_close(spark: SparkSession, root: str) -> DataFrame:
     return staging.days_to_close(_raw(spark, root).opportunities)
 
 
-def stage_order(spark, root):
+def stage_order(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_order(_raw(spark, root).opportunities)
 
 
-def stage_opportunities(spark, root):
+def stage_opportunities(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_opportunities(_raw(spark, root).opportunities)
 
 
-def clean_accounts(spark, root):
+def clean_accounts(spark: SparkSession, root: str) -> DataFrame:
     return staging.clean_accounts(_raw(spark, root).accounts)
 
 
-def account_size_tier(spark, root):
+def account_size_tier(spark: SparkSession, root: str) -> DataFrame:
     return staging.account_size_tier(_raw(spark, root).accounts)
 
 
-def account_revenue_tier(spark, root):
+def account_revenue_tier(spark: SparkSession, root: str) -> DataFrame:
     return staging.account_revenue_tier(_raw(spark, root).accounts)
 
 
-def revenue_tier_scaled(spark, root):
+def revenue_tier_scaled(spark: SparkSession, root: str) -> DataFrame:
     return staging.revenue_tier_scaled(_raw(spark, root).accounts, revenue_unit=1_000_000.0)
 
 
-def stage_accounts(spark, root):
+def stage_accounts(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_accounts(_raw(spark, root).accounts)
 
 
-def clean_sales_teams(spark, root):
+def clean_sales_teams(spark: SparkSession, root: str) -> DataFrame:
     return staging.clean_sales_teams(_raw(spark, root).sales_teams)
 
 
-def clean_products(spark, root):
+def clean_products(spark: SparkSession, root: str) -> DataFrame:
     return staging.clean_products(_raw(spark, root).products)
 
 
 # ---------------------------------------------------------------- enrichment
 
 
-def join_dimensions(spark, root):
+def join_dimensions(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return enrich.join_dimensions(m.stg_opportunities, m.stg_sales_teams, m.stg_accounts, m.stg_products, m.rules)
 
 
-def open_deal_aging(spark, root):
+def open_deal_aging(spark: SparkSession, root: str) -> DataFrame:
     return enrich.open_deal_aging(_model(spark, root).stg_opportunities, DEFAULT_AS_OF)
 
 
-def cohort_months(spark, root):
+def cohort_months(spark: SparkSession, root: str) -> DataFrame:
     return enrich.cohort_months(_model(spark, root).stg_opportunities)
 
 
-def enrich_deals(spark, root):
+def enrich_deals(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).int_deals_enriched
 
 
-def stage_reach_flags(spark, root):
+def stage_reach_flags(spark: SparkSession, root: str) -> DataFrame:
     return enrich.stage_reach_flags(_model(spark, root).int_deals_enriched)
 
 
-def deal_age_bucket(spark, root):
+def deal_age_bucket(spark: SparkSession, root: str) -> DataFrame:
     return enrich.deal_age_bucket(_model(spark, root).stg_opportunities)
 
 
-def stage_transitions(spark, root):
+def stage_transitions(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).int_stage_transitions
 
 
 # ---------------------------------------------------------------- funnel
 
 
-def funnel_stage_counts(spark, root):
+def funnel_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     return funnel.funnel_stage_counts(_model(spark, root).int_stage_transitions)
 
 
-def funnel_conversion_rates(spark, root):
+def funnel_conversion_rates(spark: SparkSession, root: str) -> DataFrame:
     return funnel.funnel_conversion_rates(_model(spark, root).int_stage_transitions)
 
 
-def funnel_velocity_revenue(spark, root):
+def funnel_velocity_revenue(spark: SparkSession, root: str) -> DataFrame:
     return funnel.funnel_velocity_revenue(_model(spark, root).int_stage_transitions)
 
 
-def funnel_leaks(spark, root):
+def funnel_leaks(spark: SparkSession, root: str) -> DataFrame:
     return funnel.funnel_leaks(_model(spark, root).int_stage_transitions)
 
 
-def funnel_analysis(spark, root):
+def funnel_analysis(spark: SparkSession, root: str) -> DataFrame:
     """The funnel mart, stored as ``mart_funnel_analysis``."""
     return _published(spark, "mart_funnel_analysis", funnel.funnel_analysis(_model(spark, root).int_stage_transitions))
 
 
-def win_rate_by_age(spark, root):
+def win_rate_by_age(spark: SparkSession, root: str) -> DataFrame:
     return funnel.win_rate_by_age(_model(spark, root).int_stage_transitions)
 
 
-def win_rate_by_segment(spark, root):
+def win_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
     return funnel.win_rate_by_segment(_model(spark, root).int_deals_enriched, "sector")
 
 
-def segment_funnel_cube(spark, root):
+def segment_funnel_cube(spark: SparkSession, root: str) -> DataFrame:
     return funnel.segment_funnel_cube(_model(spark, root).int_stage_transitions)
 
 
 # ---------------------------------------------------------------- reps
 
 
-def _reps(spark, root):
+def _reps(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return reps.rep_stats(m.int_deals_enriched, m.as_of, m.rules)
 
 
-def rep_tenure(spark, root):
+def rep_tenure(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return reps.rep_tenure(m.int_deals_enriched, m.as_of, m.rules)
 
 
-def rep_stats(spark, root):
+def rep_stats(spark: SparkSession, root: str) -> DataFrame:
     return _reps(spark, root)
 
 
-def region_avg_revenue(spark, root):
+def region_avg_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reps.region_avg_revenue(_reps(spark, root))
 
 
-def territory_quality_index(spark, root):
+def territory_quality_index(spark: SparkSession, root: str) -> DataFrame:
     return reps.territory_quality_index(_reps(spark, root))
 
 
-def rank_in_region(spark, root):
+def rank_in_region(spark: SparkSession, root: str) -> DataFrame:
     return reps.rank_in_region(_reps(spark, root))
 
 
-def global_rank_raw(spark, root):
+def global_rank_raw(spark: SparkSession, root: str) -> DataFrame:
     return reps.global_rank_raw(_reps(spark, root))
 
 
-def territory_adjusted_revenue(spark, root):
+def territory_adjusted_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reps.territory_adjusted_revenue(_reps(spark, root))
 
 
-def global_rank_normalized(spark, root):
+def global_rank_normalized(spark: SparkSession, root: str) -> DataFrame:
     return reps.global_rank_normalized(reps.territory_adjusted_revenue(_reps(spark, root)))
 
 
-def rep_performance(spark, root):
+def rep_performance(spark: SparkSession, root: str) -> DataFrame:
     """The rep mart, stored as ``mart_rep_performance``."""
     m = _model(spark, root)
     return _published(spark, "mart_rep_performance", reps.rep_performance(m.int_deals_enriched, m.as_of, m.rules))
 
 
-def rep_adjusted_revenue(spark, root):
+def rep_adjusted_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reps.rep_adjusted_revenue(_reps(spark, root))
 
 
-def manager_rollup(spark, root):
+def manager_rollup(spark: SparkSession, root: str) -> DataFrame:
     return reps.manager_rollup(_model(spark, root).int_deals_enriched)
 
 
 # ---------------------------------------------------------------- scoring
 
 
-def _scoring_inputs(spark, root):
+def _scoring_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, bool]:
     m = _model(spark, root)
     return m.int_deals_enriched, m.broadcastable["products"]
 
 
-def historical_win_rates(spark, root):
+def historical_win_rates(spark: SparkSession, root: str) -> DataFrame:
     return scoring.historical_win_rates(_model(spark, root).int_deals_enriched)
 
 
-def open_deals_with_history(spark, root):
+def open_deals_with_history(spark: SparkSession, root: str) -> DataFrame:
     return scoring.open_deals_with_history(*_scoring_inputs(spark, root))
 
 
-def stage_score(spark, root):
+def stage_score(spark: SparkSession, root: str) -> DataFrame:
     return scoring.stage_score(_model(spark, root).int_deals_enriched)
 
 
-def recency_score(spark, root):
+def recency_score(spark: SparkSession, root: str) -> DataFrame:
     return scoring.recency_score(_model(spark, root).int_deals_enriched)
 
 
-def account_quality_score(spark, root):
+def account_quality_score(spark: SparkSession, root: str) -> DataFrame:
     return scoring.account_quality_score(_model(spark, root).int_deals_enriched)
 
 
-def historical_win_rate_score(spark, root):
+def historical_win_rate_score(spark: SparkSession, root: str) -> DataFrame:
     return scoring.historical_win_rate_score(*_scoring_inputs(spark, root))
 
 
-def deal_score(spark, root):
+def deal_score(spark: SparkSession, root: str) -> DataFrame:
     return scoring.deal_score(*_scoring_inputs(spark, root))
 
 
-def deal_tier(spark, root):
+def deal_tier(spark: SparkSession, root: str) -> DataFrame:
     return scoring.deal_tier(*_scoring_inputs(spark, root))
 
 
-def deal_scoring(spark, root):
+def deal_scoring(spark: SparkSession, root: str) -> DataFrame:
     """The scoring mart, stored as ``mart_deal_scoring``; returned best first."""
     mart = scoring.deal_scoring(*_scoring_inputs(spark, root), ordered=False)
     return _published(spark, "mart_deal_scoring", mart, [F.col("deal_score").desc()])
 
 
-def top_open_deals_per_rep(spark, root):
+def top_open_deals_per_rep(spark: SparkSession, root: str) -> DataFrame:
     return scoring.top_open_deals_per_rep(scoring.deal_scoring(*_scoring_inputs(spark, root), ordered=False))
 
 
-def expected_revenue_forecast(spark, root):
+def expected_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     return scoring.expected_revenue_forecast(*_scoring_inputs(spark, root))
 
 
 # ---------------------------------------------------------------- cohorts
 
 
-def attach_rep_tenure(spark, root):
+def attach_rep_tenure(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).deals_with_tenure.select("opportunity_id", "sales_agent", "tenure_bucket")
 
 
-def cohort_metrics(spark, root):
+def cohort_metrics(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_metrics(_model(spark, root).deals_with_tenure)
 
 
-def cohort_maturity(spark, root):
+def cohort_maturity(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_maturity(_model(spark, root).deals_with_tenure)
 
 
-def rolling_win_rate(spark, root):
+def rolling_win_rate(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.rolling_win_rate(cohorts.cohort_metrics(_model(spark, root).deals_with_tenure))
 
 
-def rolling_win_rate_calendar(spark, root):
+def rolling_win_rate_calendar(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.rolling_win_rate_calendar(_model(spark, root).int_deals_enriched)
 
 
-def cohort_analysis(spark, root):
+def cohort_analysis(spark: SparkSession, root: str) -> DataFrame:
     """The cohort mart, stored as ``mart_cohort_analysis``; returned by month, tier and series."""
     mart = cohorts.cohort_analysis(_model(spark, root).deals_with_tenure, ordered=False)
     order = [F.col(c).asc_nulls_last() for c in ("engage_cohort_month", "account_size_tier", "product_series")]
     return _published(spark, "mart_cohort_analysis", mart, order)
 
 
-def tenure_win_rate_trend(spark, root):
+def tenure_win_rate_trend(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.tenure_win_rate_trend(_model(spark, root).deals_with_tenure)
 
 
 # ---------------------------------------------------------------- reports
 
 
-def monthly_bookings(spark, root):
+def monthly_bookings(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_bookings(_model(spark, root).int_deals_enriched)
 
 
-def stale_deal_report(spark, root):
+def stale_deal_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.stale_deal_report(_model(spark, root).int_deals_enriched)
 
 
-def series_sales_cycle(spark, root):
+def series_sales_cycle(spark: SparkSession, root: str) -> DataFrame:
     return reports.series_sales_cycle(_model(spark, root).int_deals_enriched)
 
 
-def approx_distinct_accounts_per_rep(spark, root):
+def approx_distinct_accounts_per_rep(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_distinct_accounts_per_rep(_model(spark, root).stg_opportunities)
 
 
-def deal_value_quantiles(spark, root):
+def deal_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.deal_value_quantiles(_model(spark, root).int_deals_enriched)
 
 
-def account_concentration(spark, root):
+def account_concentration(spark: SparkSession, root: str) -> DataFrame:
     return reports.account_concentration(_model(spark, root).stg_opportunities)
 
 
 # ---------------------------------------------------------------- quality
 
 
-def check_not_null(spark, root):
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_not_null(_raw(spark, root).accounts, "account")
 
 
-def check_unique(spark, root):
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_unique(_model(spark, root).stg_opportunities, "opportunity_id")
 
 
-def check_accepted_values(spark, root):
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     from dealflow.functions.rules import ACCEPTED_STAGES
 
     return quality.check_accepted_values(_model(spark, root).stg_opportunities, "deal_stage", ACCEPTED_STAGES)
 
 
-def check_won_value_positive(spark, root):
+def check_won_value_positive(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_won_value_positive(_model(spark, root).stg_opportunities)
 
 
-def referential_integrity_report(spark, root):
+def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return quality.referential_integrity_report(m.stg_opportunities, m.stg_sales_teams, m.stg_accounts, m.stg_products)
 
 
-def dedupe_opportunities(spark, root):
+def dedupe_opportunities(spark: SparkSession, root: str) -> DataFrame:
     return quality.dedupe_opportunities(_raw(spark, root).opportunities)
 
 
-def quarantine_bad_opportunities(spark, root):
+def quarantine_bad_opportunities(spark: SparkSession, root: str) -> DataFrame:
     """Validate raw deals: store the clean ones, the failing ones with a reason, and counts per reason."""
     checked = cut_lineage(quality.validate_opportunities(_raw(spark, root).opportunities))
     out = _output_root(spark)
@@ -361,19 +361,19 @@ def quarantine_bad_opportunities(spark, root):
     return bad
 
 
-def data_dictionary_coverage(spark, root):
+def data_dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     columns = {name: raw.stored_columns(name) for name in ("opportunities", "accounts", "sales_teams", "products")}
     return quality.data_dictionary_coverage(spark, raw.data_dictionary(), columns)
 
 
-def load_data_dictionary(spark, root):
+def load_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Land the glossary as stored and return the landed rows."""
     landed = sinks.load_data_dictionary(_raw(spark, root), _run_folder(spark, "landing"))
     return landed.select("table_name", "field", "description")
 
 
-def quality_report(spark, root):
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The 25 declared checks over the staged, intermediate and mart relations."""
     m = _model(spark, root)
     m.materialize_enriched()
@@ -385,27 +385,27 @@ def quality_report(spark, root):
 # ---------------------------------------------------------------- change feed
 
 
-def _updates(spark, root):
+def _updates(spark: SparkSession, root: str) -> DataFrame:
     return _raw(spark, root).opportunity_updates
 
 
-def _output_root(spark) -> str:
+def _output_root(spark: SparkSession) -> str:
     """Where named jobs store their tables: ``spark.dealflow.output.dir``, else under the checkpoint folder."""
     return spark.conf.get("spark.dealflow.output.dir", None) or join_path(checkpoint_root(spark), "dealflow-output")
 
 
-def _published(spark, name: str, df, order=None):
+def _published(spark: SparkSession, name: str, df: DataFrame, order=None) -> DataFrame:
     """Store ``df`` as the next version of table ``name`` (replacing the previous build); return the stored rows."""
     stored = sinks.land_table(df, _output_root(spark), name)
     return stored.orderBy(*order) if order else stored
 
 
-def _run_folder(spark, name: str) -> str:
+def _run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's stream progress and outputs, under the checkpoint folder."""
     return join_path(checkpoint_root(spark), "dealflow-runs", f"{name}-{run_id()}")
 
 
-def upsert_deal_changes(spark, root):
+def upsert_deal_changes(spark: SparkSession, root: str) -> DataFrame:
     """Merge the change feed into a current-deals table with a restartable stream; return the result."""
     base = stream_folders(_run_folder(spark, "upsert"))
     store = DealStateStore(spark, base["state"])
@@ -414,7 +414,7 @@ def upsert_deal_changes(spark, root):
     return store.current()
 
 
-def deal_history_snapshot(spark, root):
+def deal_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the deal history from the change feed as a stream (append and close versions)."""
     from dealflow.plans.refresh import HistoryRefresh
 
@@ -425,11 +425,11 @@ def deal_history_snapshot(spark, root):
     return history.read()
 
 
-def stage_durations(spark, root):
+def stage_durations(spark: SparkSession, root: str) -> DataFrame:
     return changes.stage_durations(_updates(spark, root))
 
 
-def stage_velocity_by_segment(spark, root):
+def stage_velocity_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """Measured days to engage and to close per product series, size tier and office."""
     m = _model(spark, root)
     updates = _updates(spark, root)
@@ -438,15 +438,15 @@ def stage_velocity_by_segment(spark, root):
     return changes.stage_velocity_by_segment(changes.stage_durations(updates), current)
 
 
-def late_change_report(spark, root):
+def late_change_report(spark: SparkSession, root: str) -> DataFrame:
     return changes.late_changes(_updates(spark, root))
 
 
-def observed_funnel_counts(spark, root):
+def observed_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     return changes.observed_funnel_counts(_updates(spark, root))
 
 
-def streaming_change_counts(spark, root):
+def streaming_change_counts(spark: SparkSession, root: str) -> DataFrame:
     base = stream_folders(_run_folder(spark, "change-counts"))
     output = VersionedTable(spark, base["output"])
     stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
@@ -454,7 +454,7 @@ def streaming_change_counts(spark, root):
     return output.read()
 
 
-def streaming_daily_bookings(spark, root):
+def streaming_daily_bookings(spark: SparkSession, root: str) -> DataFrame:
     base = stream_folders(_run_folder(spark, "daily-bookings"))
     output = VersionedTable(spark, base["output"])
 
@@ -466,7 +466,7 @@ def streaming_daily_bookings(spark, root):
     return output.read()
 
 
-def streaming_deal_scoring(spark, root):
+def streaming_deal_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Open-deal scores kept current as the change feed streams in (incremental rescoring)."""
     from dealflow.plans.refresh import ScoreRefresh
 
@@ -488,12 +488,12 @@ def streaming_deal_scoring(spark, root):
 # ---------------------------------------------------------------- landing and publishing
 
 
-def load_crm_extracts(spark, root):
+def load_crm_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Land the four raw extracts with declared types; rows landed per table."""
     return sinks.load_crm_extracts(_raw(spark, root), _run_folder(spark, "landing"))
 
 
-def write_marts(spark, root):
+def write_marts(spark: SparkSession, root: str) -> DataFrame:
     """Store the four marts as folders; rows read back per mart."""
     m = _model(spark, root)
     m.materialize_enriched()
@@ -501,12 +501,12 @@ def write_marts(spark, root):
     return sinks.write_marts(marts, _run_folder(spark, "marts"))
 
 
-def register_views(spark, root):
+def register_views(spark: SparkSession, root: str) -> DataFrame:
     """Expose the six staging and intermediate relations to SQL; rows per view."""
     return sinks.register_views(spark, _model(spark, root).relations())
 
 
-def build_marts(spark, root):
+def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every output into a fresh folder and run the checks; rows per output."""
     counts, _ = build.build_marts(spark, root, _run_folder(spark, "build"))
     return counts
@@ -515,11 +515,11 @@ def build_marts(spark, root):
 # ---------------------------------------------------------------- account hierarchy
 
 
-def account_hierarchy_rollup(spark, root):
+def account_hierarchy_rollup(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.account_hierarchy_rollup(_model(spark, root).stg_accounts)
 
 
-def parent_group_revenue(spark, root):
+def parent_group_revenue(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     tree = hierarchy.account_hierarchy_rollup(m.stg_accounts)
     return hierarchy.parent_group_revenue(tree, m.stg_opportunities, m.broadcastable["accounts"])
@@ -528,7 +528,7 @@ def parent_group_revenue(spark, root):
 # ---------------------------------------------------------------- win probability
 
 
-def win_probability_model(spark, root):
+def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit on early closed deals, store the model and its holdout evaluation, score open deals."""
     m = _model(spark, root)
     m.materialize_enriched()
@@ -547,7 +547,7 @@ def win_probability_model(spark, root):
 # ---------------------------------------------------------------- score history
 
 
-def daily_score_history(spark, root):
+def daily_score_history(spark: SparkSession, root: str) -> DataFrame:
     """Score of every open deal at the end of every day covered by the change feed."""
     m = _model(spark, root)
     return backfill.daily_score_history(
@@ -558,7 +558,7 @@ def daily_score_history(spark, root):
 # ---------------------------------------------------------------- incremental marts
 
 
-def incremental_mart_refresh(spark, root):
+def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Replay the change feed as a stream, refreshing the four marts per micro-batch; rows per mart."""
     from dealflow.plans.refresh import MartRefresh
 
