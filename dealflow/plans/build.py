@@ -4,11 +4,12 @@ Run as a program::
 
     python -m dealflow.plans.build --extracts /data/crm --output /warehouse/crm [--as-of 2026-01-01]
 
-Steps: stage the four extracts, enrich the deals once (written to the
-checkpoint folder, since four marts and several checks read it), expose the
-six staging and intermediate relations as SQL views, store the four marts and
-the quality report as tables, and return one row per output with its row
-count.  Every stored table is written as a new numbered version and becomes
+Steps: stage the four extracts, enrich the deals, expose the six staging
+and intermediate relations as SQL views, store the four marts (built
+concurrently) and the quality report as tables, and return one row per
+output with its row count.  Each consumer of the enriched deals re-derives
+them from a column-pruned scan with broadcast dimension joins, which at
+scale costs less than writing a full copy of the enriched fact.  Every stored table is written as a new numbered version and becomes
 visible only when complete, so a run that is stopped and started again ends
 with exactly one clean run's outputs.  The program exits with status 1 when
 any check fails.
@@ -53,7 +54,6 @@ def build_marts(
 ) -> tuple[DataFrame, DataFrame]:
     """Rebuild all outputs; return (row counts per output, quality report)."""
     model = CrmModel.from_folder(spark, extracts_root, as_of=as_of, rules=rules)
-    model.materialize_enriched()
     relations = model.relations()
     register_views(spark, relations)
     stored = run_concurrently(

@@ -76,7 +76,11 @@ class CrmModel:
         )
 
     def materialize_enriched(self) -> None:
-        """Write the enriched deals to the checkpoint folder once, for jobs that read them many times."""
+        """Write the enriched deals to the checkpoint folder once.
+
+        Worth it for iterative readers (model fitting); for a few aggregations
+        a column-pruned re-scan with broadcast joins is cheaper than a copy.
+        """
         self.__dict__["int_deals_enriched"] = cut_lineage(self.int_deals_enriched)
 
     @property

@@ -376,7 +376,6 @@ def load_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The 25 declared checks over the staged, intermediate and mart relations."""
     m = _model(spark, root)
-    m.materialize_enriched()
     # each mart feeds two or three checks: store it once (marts are small aggregates)
     marts = run_concurrently({name: (lambda make=make: cut_lineage(make())) for name, make in build.mart_builders(m).items()})
     return _published(spark, "quality_report", quality.quality_report({**m.relations(), **marts}))
@@ -496,7 +495,6 @@ def load_crm_extracts(spark: SparkSession, root: str) -> DataFrame:
 def write_marts(spark: SparkSession, root: str) -> DataFrame:
     """Store the four marts as folders; rows read back per mart."""
     m = _model(spark, root)
-    m.materialize_enriched()
     marts = run_concurrently({name: make for name, make in build.mart_builders(m).items()})
     return sinks.write_marts(marts, _run_folder(spark, "marts"))
 
