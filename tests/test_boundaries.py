@@ -176,3 +176,50 @@ def test_rank_many_equals_separate_ranks(spark):
     apart = rank_by(rank_by(rank_by(df, "a", within=["office"], name="ra"), "b", name="rb"), "a", name="rc")
     cols = ["k", "office", "a", "b", "ra", "rb", "rc"]
     assert Counter(tuple(r) for r in together.select(*cols).collect()) == Counter(tuple(r) for r in apart.select(*cols).collect())
+
+
+def _enriched(spark, deal_rows, team_rows, account_rows, as_of):
+    return enrich.enrich_deals(
+        staging.stage_opportunities(_deals(spark, deal_rows)),
+        staging.clean_sales_teams(spark.createDataFrame(team_rows, schemas.SALES_TEAMS)),
+        staging.stage_accounts(_accounts(spark, account_rows)),
+        staging.clean_products(spark.createDataFrame([("P", "S", 10.0)], schemas.PRODUCTS)),
+        as_of,
+    )
+
+
+def test_office_without_accounts_has_no_index_and_ranks_last(spark):
+    deals = _enriched(
+        spark,
+        [
+            ("a1", "ra", "P", "Acme", "Won", D(2024, 1, 1), D(2024, 2, 1), 100.0),
+            ("b1", "rb", "P", None, "Won", D(2024, 1, 1), D(2024, 2, 1), 500.0),
+        ],
+        [("ra", "m", "East"), ("rb", "m", "West")],
+        [("Acme", None, None, 1_000_000.0, 10, None, None)],
+        D(2024, 6, 1),
+    )
+    got = {r["sales_agent"]: r for r in reps.rep_performance(deals, D(2024, 6, 1)).collect()}
+    assert got["rb"]["territory_quality_index"] is None
+    assert got["rb"]["territory_adjusted_revenue"] is None
+    assert got["rb"]["global_rank_normalized"] == 2
+    assert got["ra"]["global_rank_normalized"] == 1
+    assert got["rb"]["global_rank_raw"] == 1
+
+
+def test_null_size_tier_never_matches_history(spark):
+    deals = _enriched(
+        spark,
+        [
+            ("c1", "r", "P", None, "Won", D(2024, 1, 1), D(2024, 2, 1), 10.0),
+            ("c2", "r", "P", None, "Won", D(2024, 1, 1), D(2024, 2, 1), 10.0),
+            ("o1", "r", "P", None, "Engaging", D(2024, 5, 1), None, None),
+        ],
+        [("r", "m", "East")],
+        [],
+        D(2024, 6, 1),
+    )
+    history = {(r["product_series"], r["account_size_tier"]): r["segment_win_rate_pct"] for r in scoring.historical_win_rates(deals).collect()}
+    assert history == {("S", None): 100.0}
+    opened = scoring.open_deals_with_history(deals).collect()
+    assert [(r["opportunity_id"], r["segment_win_rate_pct"]) for r in opened] == [("o1", 0.0)]
