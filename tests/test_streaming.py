@@ -92,3 +92,26 @@ def test_state_store_refuses_another_bucket_count(spark, feed):
     DealStateStore(spark, root, buckets=8).merge(chunks[0], 0)
     with pytest.raises(ValueError):
         DealStateStore(spark, root, buckets=16).merge(chunks[1], 1)
+
+
+def test_command_line_runs_state_and_counts(spark, sf001):
+    from dealflow.streaming import run
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    run.main(
+        [
+            "state",
+            "--feed", sf001,
+            "--files", "opportunity_updates.parquet",
+            "--output", os.path.join(out, "live"),
+            "--checkpoint", os.path.join(out, "ck-live"),
+            "--extracts", sf001,
+            "--refresh", "bookings", "scores",
+        ]
+    )
+    updates = CrmExtracts(spark, sf001).opportunity_updates
+    bookings = VersionedTable(spark, os.path.join(out, "live", "bookings")).read()
+    assert _multiset(bookings) == _multiset(changes.daily_bookings(changes.current_deals(updates)))
+    assert VersionedTable(spark, os.path.join(out, "live", "scores", "scores")).read().count() > 0
+    run.main(["counts", "--feed", sf001, "--files", "opportunity_updates.parquet", "--output", os.path.join(out, "counts"), "--checkpoint", os.path.join(out, "ck-counts")])
+    assert _multiset(VersionedTable(spark, os.path.join(out, "counts")).read()) == _multiset(changes.change_counts(updates))
