@@ -98,3 +98,20 @@ def test_star_join_is_broadcast_and_filters_reach_the_scan(spark, model):
     assert "SortMergeJoin" not in plan
     explained = df._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "PushedFilters: [IsNotNull(engage_date), IsNotNull(opportunity_id)]" in explained
+
+
+def test_large_dimension_path_gives_the_same_deals(spark, sf001):
+    import dataclasses
+
+    from dealflow.functions.rules import DEFAULT_RULES
+    from dealflow.operators import enrich
+
+    tiny = dataclasses.replace(DEFAULT_RULES, broadcast_max_rows=1, broadcast_max_bytes=1)
+    small_model = CrmModel.from_folder(spark, sf001)
+    large_model = CrmModel.from_folder(spark, sf001, rules=tiny)
+    assert all(small_model.broadcastable.values())
+    assert not any(large_model.broadcastable.values())
+    assert not enrich.fits_broadcast(large_model.stg_products, tiny)
+    # without our broadcast hint the join strategy is Spark's own choice from its estimates
+    joined = large_model.int_deals_enriched
+    assert Counter(tuple(r) for r in joined.collect()) == Counter(tuple(r) for r in small_model.int_deals_enriched.collect())
