@@ -9,6 +9,8 @@ live in ``dealflow.operators``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from dealflow.plans import build
 from dealflow.plans.model import CrmModel
 from dealflow.sources import sinks
 from dealflow.sources.extracts import CrmExtracts
-from dealflow.sources.storage import checkpoint_root, cut_lineage, join_path, run_concurrently, run_id
+from dealflow.sources.storage import checkpoint_root, cut_lineage, join_path, run_concurrently
 from dealflow.sources.versioned import DealStateStore, VersionedTable
 from dealflow.streaming import feeds
 from dealflow.streaming.feeds import stream_folders
@@ -369,7 +371,7 @@ def data_dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def load_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Land the glossary as stored and return the landed rows."""
-    landed = sinks.load_data_dictionary(_raw(spark, root), _run_folder(spark, "landing"))
+    landed = sinks.load_data_dictionary(_raw(spark, root), _output_root(spark))
     return landed.select("table_name", "field", "description")
 
 
@@ -399,14 +401,19 @@ def _published(spark: SparkSession, name: str, df: DataFrame, order=None) -> Dat
     return stored.orderBy(*order) if order else stored
 
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's stream progress and outputs, under the checkpoint folder."""
-    return join_path(checkpoint_root(spark), "dealflow-runs", f"{name}-{run_id()}")
+def _job_folder(spark: SparkSession, name: str, root: str) -> str:
+    """The lasting folder of one job over one extract folder: stream progress, state and outputs.
+
+    A second call with the same source resumes from the stored progress
+    instead of starting over.
+    """
+    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return join_path(_output_root(spark), "jobs", name, source)
 
 
 def upsert_deal_changes(spark: SparkSession, root: str) -> DataFrame:
     """Merge the change feed into a current-deals table with a restartable stream; return the result."""
-    base = stream_folders(_run_folder(spark, "upsert"))
+    base = stream_folders(_job_folder(spark, "upsert", root))
     store = DealStateStore(spark, base["state"])
     stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
     feeds.maintain_deal_state(stream, store, base["checkpoint"])
@@ -417,7 +424,7 @@ def deal_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the deal history from the change feed as a stream (append and close versions)."""
     from dealflow.plans.refresh import HistoryRefresh
 
-    base = stream_folders(_run_folder(spark, "history"))
+    base = stream_folders(_job_folder(spark, "history", root))
     history = HistoryRefresh(spark, base["output"])
     stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
     feeds.for_each_batch(stream, base["checkpoint"], [history.apply])
@@ -446,7 +453,7 @@ def observed_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_change_counts(spark: SparkSession, root: str) -> DataFrame:
-    base = stream_folders(_run_folder(spark, "change-counts"))
+    base = stream_folders(_job_folder(spark, "change-counts", root))
     output = VersionedTable(spark, base["output"])
     stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
     feeds.run_change_counts(stream, output, base["checkpoint"])
@@ -454,7 +461,7 @@ def streaming_change_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_daily_bookings(spark: SparkSession, root: str) -> DataFrame:
-    base = stream_folders(_run_folder(spark, "daily-bookings"))
+    base = stream_folders(_job_folder(spark, "daily-bookings", root))
     output = VersionedTable(spark, base["output"])
 
     def bookings(change):
@@ -470,7 +477,7 @@ def streaming_deal_scoring(spark: SparkSession, root: str) -> DataFrame:
     from dealflow.plans.refresh import ScoreRefresh
 
     m = _model(spark, root)
-    base = stream_folders(_run_folder(spark, "deal-scoring"))
+    base = stream_folders(_job_folder(spark, "deal-scoring", root))
     teams, accounts, products = m.stg_sales_teams, m.stg_accounts, m.stg_products
     small = m.broadcastable
 
@@ -489,14 +496,14 @@ def streaming_deal_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 def load_crm_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Land the four raw extracts with declared types; rows landed per table."""
-    return sinks.load_crm_extracts(_raw(spark, root), _run_folder(spark, "landing"))
+    return sinks.load_crm_extracts(_raw(spark, root), _output_root(spark))
 
 
 def write_marts(spark: SparkSession, root: str) -> DataFrame:
     """Store the four marts as folders; rows read back per mart."""
     m = _model(spark, root)
     marts = run_concurrently({name: make for name, make in build.mart_builders(m).items()})
-    return sinks.write_marts(marts, _run_folder(spark, "marts"))
+    return sinks.write_marts(marts, join_path(_output_root(spark), "mart_folders"))
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
@@ -505,8 +512,8 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild every output into a fresh folder and run the checks; rows per output."""
-    counts, _ = build.build_marts(spark, root, _run_folder(spark, "build"))
+    """Rebuild every output (new versions replace the previous build) and run the checks; rows per output."""
+    counts, _ = build.build_marts(spark, root, join_path(_output_root(spark), "build"))
     return counts
 
 
@@ -532,7 +539,7 @@ def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
     m.materialize_enriched()
     deals = m.int_deals_enriched
     model = win_model.fit(deals)
-    folder = _run_folder(spark, "win-model")
+    folder = _job_folder(spark, "win-model", root)
     model.write().overwrite().save(join_path(folder, "model"))
     result = win_model.evaluate(model, deals)
     spark.createDataFrame(
@@ -561,7 +568,7 @@ def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     from dealflow.plans.refresh import MartRefresh
 
     m = _model(spark, root)
-    base = stream_folders(_run_folder(spark, "mart-refresh"))
+    base = stream_folders(_job_folder(spark, "mart-refresh", root))
     refresh = MartRefresh(spark, base["output"], m.stg_sales_teams, m.stg_accounts, m.stg_products, m.as_of, m.rules, m.broadcastable)
     stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
     feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [refresh])

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -42,11 +41,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def run_id() -> str:
-    """A fresh identifier for one run's output versions."""
-    return uuid.uuid4().hex[:12]
-
-
 def join_path(*parts: str) -> str:
     return os.path.join(*parts)
 

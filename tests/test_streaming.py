@@ -115,3 +115,13 @@ def test_command_line_runs_state_and_counts(spark, sf001):
     assert VersionedTable(spark, os.path.join(out, "live", "scores", "scores")).read().count() > 0
     run.main(["counts", "--feed", sf001, "--files", "opportunity_updates.parquet", "--output", os.path.join(out, "counts"), "--checkpoint", os.path.join(out, "ck-counts")])
     assert _multiset(VersionedTable(spark, os.path.join(out, "counts")).read()) == _multiset(changes.change_counts(updates))
+
+
+def test_repeated_job_call_resumes_instead_of_starting_over(spark, sf001):
+    from dealflow.plans import queries
+
+    first = _multiset(queries.upsert_deal_changes(spark, sf001))
+    again = _multiset(queries.upsert_deal_changes(spark, sf001))
+    assert first == again
+    history_first = _multiset(queries.deal_history_snapshot(spark, sf001))
+    assert _multiset(queries.deal_history_snapshot(spark, sf001)) == history_first
