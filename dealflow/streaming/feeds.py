@@ -11,6 +11,8 @@
   open-deal scores, marts).  Every output is a numbered version written by
   batch id, so a restarted query replays its last batch into the same
   version and nothing is lost or applied twice.
+* ``for_each_batch``: the plain form, running steps on each micro-batch of
+  changes (used for the deal history, which needs no current-state table).
 
 Both read the feed folder with a file-name filter and take their progress
 from a checkpoint folder, which on a cluster must be shared storage.
