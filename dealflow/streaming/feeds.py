@@ -14,7 +14,7 @@
 * ``for_each_batch``: the plain form, running steps on each micro-batch of
   changes (used for the deal history, which needs no current-state table).
 
-Both read the feed folder with a file-name filter and take their progress
+All read the feed folder (optionally with a file-name filter) and take their progress
 from a checkpoint folder, which on a cluster must be shared storage.
 """
 
