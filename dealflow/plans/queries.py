@@ -540,7 +540,7 @@ def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
     deals = m.int_deals_enriched
     model = win_model.fit(deals)
     folder = _job_folder(spark, "win-model", root)
-    model.write().overwrite().save(join_path(folder, "model"))
+    model.save(join_path(folder, "model"))
     result = win_model.evaluate(model, deals)
     spark.createDataFrame(
         [(result.holdout_rows, result.model_log_loss, result.baseline_log_loss)],
