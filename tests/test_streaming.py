@@ -125,3 +125,15 @@ def test_repeated_job_call_resumes_instead_of_starting_over(spark, sf001):
     assert first == again
     history_first = _multiset(queries.deal_history_snapshot(spark, sf001))
     assert _multiset(queries.deal_history_snapshot(spark, sf001)) == history_first
+
+
+def test_state_before_a_batch_stays_readable(spark, feed):
+    from functools import reduce
+
+    _, chunks = feed
+    store = DealStateStore(spark, tempfile.mkdtemp(prefix="feed-before-"), buckets=8)
+    for i, chunk in enumerate(chunks[:3]):
+        store.merge(chunk, i)
+    earlier = reduce(lambda a, b: a.unionByName(b), chunks[:2])
+    live = store.read_before(2).filter(F.col("change_type") != "delete").select(*changes.STATE_COLUMNS)
+    assert _multiset(live) == _multiset(changes.current_deals(earlier))
