@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import mixing, packing, simhash, token_files
+from dealflow.llm import likelihood, mixing, packing, simhash, token_files
 from dealflow.llm.tables import shared_path
 
 
@@ -39,3 +39,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     found = packing.pack_sequences(_table(spark, folder, "documents"), vocabulary)
     return found.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learnt from four fifths of them, beside a plain word-count score."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = likelihood.score_texts(_table(spark, folder, "documents"), pieces, train=~held_out).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
