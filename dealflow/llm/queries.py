@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import likelihood, mixing, packing, simhash, token_files
+from dealflow.llm import kneser_ney, likelihood, mixing, packing, simhash, token_files
 from dealflow.llm.tables import shared_path
 
 
@@ -47,3 +47,9 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = likelihood.score_texts(_table(spark, folder, "documents"), pieces, train=~held_out).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of documents labelled as good, its language's threshold, and whether it is kept."""
+    trusted = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return kneser_ney.judge_quality(_table(spark, folder, "documents"), trusted).withColumnRenamed("id", "doc_id")
