@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import kneser_ney, likelihood, mixing, packing, simhash, token_files
+from dealflow.llm import kneser_ney, likelihood, mixing, packing, simhash, token_files, toxicity
 from dealflow.llm.tables import shared_path
 
 
@@ -53,3 +53,12 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of documents labelled as good, its language's threshold, and whether it is kept."""
     trusted = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
     return kneser_ney.judge_quality(_table(spark, folder, "documents"), trusted).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of three quarters of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    lexicon = toxicity.learn(docs, labels.where(~held_out).select("doc_id", "toxic"))
+    found = toxicity.score_toxicity(docs, lexicon).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
