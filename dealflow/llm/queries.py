@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm import kneser_ney, likelihood, mixing, packing, simhash, token_files, toxicity
+from dealflow.llm.embedding_duplicates import link_vectors
 from dealflow.llm.tables import shared_path
+from dealflow.llm.vector_search import nearest_neighbours
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +64,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     lexicon = toxicity.learn(docs, labels.where(~held_out).select("doc_id", "toxic"))
     found = toxicity.score_toxicity(docs, lexicon).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of near copies (cosine 0.9 or more) and the group it belongs to."""
+    return link_vectors(_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings to every one whose id is divisible by 100."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0).withColumnRenamed("id", "vec_id")
