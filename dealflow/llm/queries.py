@@ -54,7 +54,8 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of documents labelled as good, its language's threshold, and whether it is kept."""
     trusted = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return kneser_ney.judge_quality(_table(spark, folder, "documents"), trusted).withColumnRenamed("id", "doc_id")
+    docs = _table(spark, folder, "documents")
+    return kneser_ney.judge_quality(docs, kneser_ney.fit_quality(docs, trusted)).withColumnRenamed("id", "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
