@@ -22,29 +22,26 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n, blocks = len(values), -(-len(values) // BLOCK)
     widths = 60 // COUNTS
     padded = np.concatenate([np.pad(values, (0, blocks * BLOCK - n)).reshape(blocks, BLOCK), np.zeros((blocks, 60), _WORD)], axis=1).ravel()
-    # For each selector, how many values before each place are too wide: equal at both ends of a run that fits.
     bits = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)  # one too many for some values of over 53 bits
-    wide = [np.concatenate([np.zeros(1, np.int32), np.cumsum(bits > w, dtype=np.int32)]) for w in widths]
+    best, total = np.zeros(len(padded), np.uint8), len(padded)  # for each place, the selector that takes most values from there on
+    for k in reversed(range(len(COUNTS))):
+        count = int(COUNTS[k])
+        wide = np.concatenate([np.zeros(1, np.int32), np.cumsum(bits > widths[k], dtype=np.int32)])  # too wide values before each place
+        np.copyto(best[: total + 1 - count], k + 1, where=wide[count:] == wide[: total + 1 - count])
     row = BLOCK + 60
     at = np.arange(blocks) * row
     ends = at + BLOCK
     ends[-1:] -= blocks * BLOCK - n
+    taken = np.concatenate([[1], COUNTS])
     places, selectors, owners, live = [], [], [], np.arange(blocks)
     while len(live):
         here = at[live]
-        chosen, undecided = np.zeros(len(live), np.int64), np.arange(len(live))
-        for k, count in enumerate(COUNTS):
-            p = here[undecided]
-            fits = wide[k][p + count] == wide[k][p]
-            chosen[undecided[fits]] = k + 1
-            undecided = undecided[~fits]
-            if not len(undecided):
-                break
+        chosen = best[here]
         places.append(here)
         selectors.append(chosen)
         owners.append(live)
-        at[live] += np.where(chosen > 0, COUNTS[chosen - 1], 1)
-        live = live[at[live] < ends[live]]
+        at[live] = here = here + taken[chosen]
+        live = live[here < ends[live]]
     if not places:
         return np.zeros(0, _WORD), np.zeros(0, np.int64)
     places, selectors, owners = map(np.concatenate, (places, selectors, owners))

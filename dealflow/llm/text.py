@@ -24,6 +24,10 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: First bytes of characters that are never white space: visible ASCII and the letters U+00C0 to U+03FF.
 _IS_VISIBLE = np.zeros(256, bool)
 _IS_VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xD0)]] = True
+_IS_LETTER = np.zeros(256, bool)
+_IS_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_IS_STOP = np.zeros(256, bool)
+_IS_STOP[list(b".,;:!?")] = True
 
 
 class Units(NamedTuple):
@@ -34,7 +38,7 @@ class Units(NamedTuple):
     bounds: np.ndarray
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes`` of ``column`` (one longer text stays whole)."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
@@ -76,21 +80,28 @@ def _coded(units: pa.Array, bounds: np.ndarray) -> Units:
     return Units(coded.indices.to_numpy(zero_copy_only=False), coded.dictionary, bounds)
 
 
-def words(texts: pa.Array, lower: bool = True) -> Units:
-    """The words of each text (runs without white space), with A-Z lower-cased if asked."""
+def words(texts: pa.Array) -> Units:
+    """The words of each text (runs without white space), with A-Z lower-cased."""
     whole, bounds = raw_bytes(texts)
-    data = np.frombuffer(whole.translate(_LOWER) if lower else whole, np.uint8)
+    data = np.frombuffer(whole.translate(_LOWER), np.uint8)
     starts, ends = word_spans(data, bounds)
     offsets = np.concatenate([[0], np.cumsum(ends - starts)])
     return _coded(_as_binary(data[~_IS_SPACE[data]], offsets), np.searchsorted(starts, bounds))
 
 
+def _stops_after_letters(data: np.ndarray) -> np.ndarray:
+    """Where a punctuation mark follows a letter a-z: tokenizers start a new piece there."""
+    cut = np.zeros(len(data), bool)
+    cut[1:] = _IS_LETTER[data[:-1]] & _IS_STOP[data[1:]]
+    return cut
+
+
 def spaced_units(texts: pa.Array) -> Units:
-    """Cut each text before a space or line feed that a visible character follows.
+    """Units for a tokenizer that keeps white space: the units of a text joined together are the text.
 
-    The units of a text joined together are the text.  A tokenizer that starts
-    a new piece at the last white space before a word gives the same ids for
-    the units one by one as for the whole text.
+    A text is cut before a space or line feed that a visible character
+    follows, and before punctuation after a letter.  A tokenizer that starts
+    new pieces there gives the same ids for the units as for the whole text.
     """
     whole, bounds = raw_bytes(texts)
     data = np.frombuffer(whole, np.uint8)
@@ -98,11 +109,30 @@ def spaced_units(texts: pa.Array) -> Units:
     cut[:-1] = ((data[:-1] == 32) | (data[:-1] == 10)) & _IS_VISIBLE[data[1:]]
     filled = np.diff(bounds) > 0
     cut[bounds[1:][filled] - 1] = False
+    cut |= _stops_after_letters(data)
     cut[bounds[:-1][filled]] = True
     starts = np.flatnonzero(cut)
     return _coded(_as_binary(whole, np.append(starts, len(data))), np.searchsorted(starts, bounds))
 
 
+def plain_units(texts: pa.Array) -> Units:
+    """Units for a tokenizer that drops white space and capitals: words, with punctuation after a letter apart.
+
+    A capital before a character outside ASCII stays, as an accent may follow.
+    """
+    whole, bounds = raw_bytes(texts)
+    data = np.frombuffer(whole, np.uint8)
+    capital = (data >= 65) & (data <= 90)
+    capital[:-1] &= data[1:] < 128
+    data = data + 32 * capital.astype(np.uint8)
+    kept = ~_IS_SPACE[data]
+    cut = _stops_after_letters(data)
+    cut[word_spans(data, bounds)[0]] = True
+    starts = np.flatnonzero(cut)
+    place = np.concatenate([[0], np.cumsum(kept)])
+    return _coded(_as_binary(data[kept], np.append(place[starts], place[-1])), np.searchsorted(starts, bounds))
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices start, start + 1, ... for each start and length, one after another."""
     ends = np.cumsum(lengths)
@@ -116,12 +146,16 @@ class UnitEncoder:
     before them) from one that drops it (units are plain words).
     """
 
-    MAX_UNITS = 1_000_000
+    #: Units that are kept, and new ones that are encoded at once; both bound a worker's memory.
+    MAX_UNITS, NEW_UNITS = 800_000, 10_000
 
     def __init__(self, path: str, spaced: bool):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.units = Tokenizer.from_file(path), spaced_units if spaced else lambda texts: words(texts, lower=False)
+        self.tokenizer, self.units = Tokenizer.from_file(path), spaced_units if spaced else plain_units
+        vocabulary, self.spaced = self.tokenizer.get_vocab(), spaced
+        self.is_edge = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens with a space before them (Ġ), or else those that end a word
+        self.is_edge[[i for token, i in vocabulary.items() if (token.startswith("Ġ") if spaced else token.endswith("</w>"))]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -129,18 +163,32 @@ class UnitEncoder:
         self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
         self.size = 0
 
-    def _learn(self, new: list[bytes]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)]
+    def _ids_of(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all units one after another, and how many each has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        first, total = len(self.known), int(lengths.sum())
+        return np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum())), lengths
+
+    def _learn(self, new: list[bytes]) -> None:
+        texts = [x.decode() for x in new]
+        # Words of letters alone are one piece each, so many can be encoded as one text and told apart by their edges.
+        words = [k for k, x in enumerate(texts) if (x[1:].isalpha() and x[0] == " " if self.spaced else x.isalpha())]
+        others = sorted(set(range(len(texts))).difference(words))
+        joined = ["".join(texts[k] if self.spaced else f"{texts[k]} " for k in words[first : first + 500]) for first in range(0, len(words), 500)]
+        ids, _ = self._ids_of(joined)
+        edges = np.flatnonzero(self.is_edge[ids])
+        sizes = np.diff(np.append(edges, len(ids))) if self.spaced else np.diff(edges, prepend=-1)
+        more, more_sizes = self._ids_of([texts[k] for k in others])
+        lengths, total = np.concatenate([sizes, more_sizes]), len(ids) + len(more)
+        first = len(self.known)
         while len(self.ids) < self.size + total:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while len(self.ends) < first + len(new) + 1:
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[self.size : self.size + total] = np.fromiter((i for x in found for i in x), np.uint32, total)
+        self.ids[self.size : self.size + total] = np.concatenate([ids, more])
         self.ends[first + 1 : first + 1 + len(new)] = self.size + np.cumsum(lengths)
         self.size += total
-        self.known.update(zip(new, range(first, first + len(new)), strict=True))
+        self.known.update(zip((new[k] for k in [*words, *others]), range(first, first + len(new)), strict=True))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids start (and the last one's end)."""
@@ -148,8 +196,9 @@ class UnitEncoder:
         if len(self.known) > self.MAX_UNITS:
             self._forget()
         distinct = distinct.to_pylist()
-        if new := [x for x in distinct if x not in self.known]:
-            self._learn(new)
+        new = [x for x in distinct if x not in self.known]
+        for first in range(0, len(new), self.NEW_UNITS):
+            self._learn(new[first : first + self.NEW_UNITS])
         place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         starts = self.ends[place]
         lengths = self.ends[place + 1] - starts
