@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealflow.sources.storage import cut_lineage
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null; keeps ``left``'s key columns."""
@@ -49,6 +51,8 @@ def _prefix_totals(df: DataFrame, value: str, keys: list[str], descending: bool,
     ranged = distinct_values.repartitionByRange(
         _partitions(df), *[F.col(k).asc_nulls_last() for k in keys], order
     ).withColumn("_task", F.spark_partition_id())
+    # range limits come from a random sample, so the labelled rows are stored before both uses below
+    ranged = cut_lineage(ranged)
     in_task = Window.partitionBy("_task", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(
         "*",

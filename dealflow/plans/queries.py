@@ -391,8 +391,13 @@ def _updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _output_root(spark: SparkSession) -> str:
-    """Where named jobs store their tables: ``spark.dealflow.output.dir``, else under the checkpoint folder."""
-    return spark.conf.get("spark.dealflow.output.dir", None) or join_path(checkpoint_root(spark), "dealflow-output")
+    """Where named jobs store their tables: ``spark.dealflow.output.dir``, else a fixed folder under ``spark.checkpoint.dir``.
+
+    Both outlast the session, so a later one finds the tables and resumes the
+    streams.  Only a session without either gets a folder of its own.
+    """
+    lasting = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return spark.conf.get("spark.dealflow.output.dir", None) or join_path(lasting, "dealflow-output")
 
 
 def _published(spark: SparkSession, name: str, df: DataFrame, order=None) -> DataFrame:
@@ -415,7 +420,7 @@ def upsert_deal_changes(spark: SparkSession, root: str) -> DataFrame:
     """Merge the change feed into a current-deals table with a restartable stream; return the result."""
     base = stream_folders(_job_folder(spark, "upsert", root))
     store = DealStateStore(spark, base["state"])
-    stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
+    stream = feeds.read_change_table(spark, join_path(root, "opportunity_updates.parquet"))
     feeds.maintain_deal_state(stream, store, base["checkpoint"])
     return store.current()
 
@@ -426,7 +431,7 @@ def deal_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
     base = stream_folders(_job_folder(spark, "history", root))
     history = HistoryRefresh(spark, base["output"])
-    stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
+    stream = feeds.read_change_table(spark, join_path(root, "opportunity_updates.parquet"))
     feeds.for_each_batch(stream, base["checkpoint"], [history.apply])
     return history.read()
 
@@ -455,7 +460,7 @@ def observed_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
 def streaming_change_counts(spark: SparkSession, root: str) -> DataFrame:
     base = stream_folders(_job_folder(spark, "change-counts", root))
     output = VersionedTable(spark, base["output"])
-    stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
+    stream = feeds.read_change_table(spark, join_path(root, "opportunity_updates.parquet"))
     feeds.run_change_counts(stream, output, base["checkpoint"])
     return output.read()
 
@@ -467,7 +472,7 @@ def streaming_daily_bookings(spark: SparkSession, root: str) -> DataFrame:
     def bookings(change):
         output.write(changes.daily_bookings(change.current), change.version)
 
-    stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
+    stream = feeds.read_change_table(spark, join_path(root, "opportunity_updates.parquet"))
     feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [bookings])
     return output.read()
 
@@ -486,7 +491,7 @@ def streaming_deal_scoring(spark: SparkSession, root: str) -> DataFrame:
         return enrich.enrich_deals(staged, teams, accounts, products, m.as_of, m.rules, small)
 
     scores = ScoreRefresh(spark, base["output"], enrich_state, small["products"], m.rules)
-    stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
+    stream = feeds.read_change_table(spark, join_path(root, "opportunity_updates.parquet"))
     feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [scores])
     return scores.scores.read().orderBy(F.col("deal_score").desc())
 
@@ -570,6 +575,6 @@ def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     base = stream_folders(_job_folder(spark, "mart-refresh", root))
     refresh = MartRefresh(spark, base["output"], m.stg_sales_teams, m.stg_accounts, m.stg_products, m.as_of, m.rules, m.broadcastable)
-    stream = feeds.read_change_stream(spark, root, "opportunity_updates.parquet")
+    stream = feeds.read_change_table(spark, join_path(root, "opportunity_updates.parquet"))
     feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [refresh])
     return sinks.row_counts(refresh.marts(), "mart")

@@ -21,13 +21,15 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one extract with its declared schema.
 
-    Parquet columns whose stored type does not fit the declared type fail the
-    read; CSV is read in FAILFAST mode, so a malformed value fails the run
+    A declared column that a Parquet table lacks fails the read, and so do
+    columns whose stored type does not fit the declared type; CSV is read in FAILFAST mode, so a malformed value fails the run
     instead of silently becoming null.
     """
     schema = schemas.ALL_SCHEMAS[name]
     path = table_path(root, name, fmt)
     if fmt == "parquet":
+        if missing := set(schema.names).difference(spark.read.parquet(path).columns):
+            raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         return read_typed_csv(spark, path, name)

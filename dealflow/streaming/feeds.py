@@ -60,6 +60,21 @@ def read_change_stream(
     return reader.parquet(folder)
 
 
+def read_change_table(spark: SparkSession, path: str) -> DataFrame:
+    """The change feed as a stream, stored as one Parquet file or as a folder of part files.
+
+    A missing feed raises an error when the stream is defined.
+    """
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        raise FileNotFoundError(f"no change feed at {path}")
+    if files.getFileStatus(location).isDirectory():
+        return read_change_stream(spark, path)
+    folder, name = path.rsplit("/", 1)
+    return read_change_stream(spark, folder, name)
+
+
 def change_counts(stream: DataFrame, max_lateness: str = "46 days") -> DataFrame:
     """Distinct changes per UTC day and change type, as a streaming aggregate."""
     unique = stream.withWatermark("changed_at", max_lateness).dropDuplicatesWithinWatermark(["change_id"])
