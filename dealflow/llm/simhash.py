@@ -103,7 +103,7 @@ def close_pairs(group: np.ndarray, prints: np.ndarray, radius: int) -> Iterator[
     ends = np.cumsum(later)
     begin = 0
     while begin < n:
-        end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + 100_000, "right")))
+        end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + 10_000, "right")))
         row = np.repeat(np.arange(begin, end), later[begin:end])
         at = ragged(block[begin:end], later[begin:end])
         mine = at == block[row]
