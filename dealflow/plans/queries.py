@@ -401,7 +401,7 @@ def _output_root(spark: SparkSession) -> str:
 
 
 def _published(spark: SparkSession, name: str, df: DataFrame, order=None) -> DataFrame:
-    """Store ``df`` as the next version of table ``name`` (replacing the previous build); return the stored rows."""
+    """Store ``df`` as table ``name``, replacing the previous build; return the stored rows."""
     stored = sinks.land_table(df, _output_root(spark), name)
     return stored.orderBy(*order) if order else stored
 
@@ -517,7 +517,7 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild every output (new versions replace the previous build) and run the checks; rows per output."""
+    """Rebuild every output (in place of the previous build) and run the checks; rows per output."""
     counts, _ = build.build_marts(spark, root, join_path(_output_root(spark), "build"))
     return counts
 

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.sources.extracts import CrmExtracts
-from dealflow.sources.storage import join_path, run_concurrently
-from dealflow.sources.versioned import VersionedTable
+from dealflow.sources.storage import cut_lineage, join_path, run_concurrently
 
 RAW_TABLES = ("opportunities", "accounts", "sales_teams", "products")
 
@@ -27,17 +26,15 @@ def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return out
 
 
-def next_version(table: VersionedTable) -> int:
-    latest = table.latest_version()
-    return 0 if latest is None else latest + 1
-
-
 def land_table(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Store ``df`` as the next version of table ``name`` under ``root``; return the stored rows."""
-    table = VersionedTable(df.sparkSession, join_path(root, name))
-    version = next_version(table)
-    table.write(df, version)
-    return df.sparkSession.read.parquet(table.path(version))
+    """Make ``df`` the whole content of folder ``<root>/<name>``; return the stored rows.
+
+    The rows are computed in full before the folder's previous content goes,
+    so a job that fails on the way leaves that content as it was.
+    """
+    path = join_path(root, name)
+    cut_lineage(df).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def load_crm_extracts(extracts: CrmExtracts, root: str) -> DataFrame:
@@ -57,12 +54,7 @@ def load_data_dictionary(extracts: CrmExtracts, root: str) -> DataFrame:
 
 def write_marts(marts: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Write each mart to its own folder, replacing any previous copy; one row per mart read back."""
-    def store(name: str, df: DataFrame) -> DataFrame:
-        path = join_path(root, name)
-        df.write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.parquet(path)
-
-    stored = run_concurrently({name: (lambda name=name, df=df: store(name, df)) for name, df in marts.items()})
+    stored = run_concurrently({name: (lambda name=name, df=df: land_table(df, root, name)) for name, df in marts.items()})
     return row_counts(stored, "mart")
 
 

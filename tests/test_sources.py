@@ -56,6 +56,17 @@ def test_landing_replaces_and_counts(spark, sf001):
     assert first["opportunities"] == raw.opportunities.count()
 
 
+def test_stored_folder_holds_the_last_complete_build_alone(spark):
+    root = tempfile.mkdtemp(prefix="builds-")
+    stored = lambda: _multiset(spark.read.parquet(os.path.join(root, "mart_a")))
+    sinks.land_table(spark.range(4), root, "mart_a")
+    sinks.land_table(spark.range(2), root, "mart_a")
+    assert stored() == _multiset(spark.range(2))
+    with pytest.raises(Exception, match="stopped on the way"):
+        sinks.land_table(spark.range(3).select(F.raise_error(F.lit("stopped on the way")).cast("long").alias("id")), root, "mart_a")
+    assert stored() == _multiset(spark.range(2))
+
+
 def test_versioned_table_reads_latest_complete_version(spark):
     table = VersionedTable(spark, tempfile.mkdtemp(prefix="versions-"))
     assert table.read() is None
