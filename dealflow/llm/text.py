@@ -39,7 +39,10 @@ class Units(NamedTuple):
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``max_bytes`` of ``column`` (one longer text stays whole)."""
+    """Cut record batches so that each holds about ``max_bytes`` of ``column`` (one longer text stays whole).
+
+    At the end Arrow's spare memory goes back to the system, as workers wait for later tasks with what they hold.
+    """
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         first = 0
@@ -48,6 +51,7 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4
             last = max(first + 1, int(np.searchsorted(sizes, before + max_bytes, "right")))
             yield batch.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
