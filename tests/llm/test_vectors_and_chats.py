@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dealflow.llm import embedding_duplicates
 from dealflow.llm.components import connected_components
 from dealflow.llm.embedding_duplicates import link_vectors
 from dealflow.llm.tool_calls import link_tool_calls
@@ -35,6 +36,19 @@ def test_links_match_brute_force(spark, vectors):
     assert link_vectors(table.limit(0)).count() == 0
 
 
+def test_links_inside_a_large_dense_group_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "LEAF_ROWS", 60)
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 400, raising=False)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(3000, 16))
+    vectors[:1000] = vectors[0] + rng.normal(size=(1000, 16)) * 0.2
+    table = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = link_vectors(table).toPandas().sort_values("id")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert (found.n_links <= links).all() and found.n_links.sum() >= 0.999 * links.sum()
+
+
 def test_neighbours_match_brute_force(vectors):
     rows, table = vectors
     found = nearest_neighbours(table, F.col("vec_id") % 10 == 0, k=5).toPandas()
