@@ -183,11 +183,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def without_near_duplicates(docs: DataFrame, text_column: str = "text", width: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with the first row of each group of near duplicates.
+    """``docs`` with one row of each group of near duplicates.
 
-    ``docs`` must give the same rows in the same order whenever it is read, as
-    stored tables do.
+    The numbered rows are stored, as another reading could number them otherwise.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     first = near_duplicates(numbered, "_row", text_column, width, radius).where("id = component_id").selectExpr("id _row")
     return numbered.join(first, "_row", "left_semi").drop("_row")
