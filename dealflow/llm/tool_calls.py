@@ -95,12 +95,15 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping[str, Any]
 
     made = messages.where(~is_result).select("conv_id", "turn", F.posexplode("tool_calls").alias("n", "call"))
     made = made.select("conv_id", F.col("call.id").alias("call_id"), F.struct(F.array("turn", (F.col("n") + 1).cast("long")).alias("own"), F.col("call.name").alias("name"), F.col("call.arguments").alias("arguments")).alias("call"))
-    made = stored(made, "calls")
-    calls = made.where("call_id is not null").groupBy("conv_id", "call_id").agg(F.min("call").alias("call"))
-    calls = stored(calls.select("conv_id", "call_id", "call.*").withColumn("uses", F.coalesce(F.regexp_extract_all("arguments", F.lit(_USES), F.lit(1)), F.array().cast("array<string>"))), "first-calls")
+    # Row numbers tell calls and results apart that are equal in all else.
+    made = stored(made.withColumn("row", F.monotonically_increasing_id()), "calls")
+    calls = made.where("call_id is not null").groupBy("conv_id", "call_id").agg(F.min(F.struct("call", "row")).alias("one"))
+    calls = stored(calls.select("conv_id", "call_id", "one.call.*", "one.row").withColumn("uses", F.coalesce(F.regexp_extract_all("arguments", F.lit(_USES), F.lit(1)), F.array().cast("array<string>"))), "first-calls")
 
     results = messages.where(is_result).select("conv_id", F.col("tool_call_id").alias("call_id"), F.struct("turn", F.coalesce("text", F.lit("")).alias("text")).alias("result"))
-    first = results.where("call_id is not null").groupBy("conv_id", "call_id").agg(F.min("result").alias("result"))
+    results = stored(results.withColumn("row", F.monotonically_increasing_id()), "results")
+    first = results.where("call_id is not null").groupBy("conv_id", "call_id").agg(F.min(F.struct("result", "row")).alias("one"))
+    first = first.select("conv_id", "call_id", "one.result", F.col("one.row").alias("kept"))
     linked = calls.join(first, ["conv_id", "call_id"], "left").join(call_positions(calls), ["conv_id", "call_id"])
     as_value = lambda text: F.coalesce(F.try_parse_json(text), F.col(text).cast("variant"))
     body = F.to_json(F.struct(as_value("arguments").alias("arguments"), F.col("call_id").alias("id"), "name", as_value("result.text").alias("result")))
@@ -109,9 +112,9 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping[str, Any]
     linked = linked.select("conv_id", "position", F.lit("call").alias("kind"), "call_id", problem.alias("problem"), body.alias("json"))
 
     known = calls.select("conv_id", "call_id", F.lit(True).alias("known"))
-    late = results.join(first.withColumnRenamed("result", "kept"), ["conv_id", "call_id"], "left").join(known, ["conv_id", "call_id"], "left")
-    late = late.where(F.col("known").isNull() | (F.col("result") != F.col("kept")))
+    late = results.join(first.drop("result"), ["conv_id", "call_id"], "left").join(known, ["conv_id", "call_id"], "left")
+    late = late.where(F.col("known").isNull() | (F.col("row") != F.col("kept")))
     stray = late.select("conv_id", F.array("result.turn", F.lit(0).cast("long")).alias("position"), F.lit("stray result").alias("kind"), "call_id", F.when(F.col("known").isNull(), "no call").otherwise("another result").alias("problem"), F.to_json(F.struct(F.col("call_id").alias("id"), F.col("result.text").alias("result"))).alias("json"))
-    twice = made.join(calls.selectExpr("conv_id", "call_id", "own first"), ["conv_id", "call_id"], "left").where("first is null or first <> call.own")
+    twice = made.join(calls.selectExpr("conv_id", "call_id", "row first"), ["conv_id", "call_id"], "left").where("first is null or first <> row")
     twice = twice.select("conv_id", F.col("call.own").alias("position"), F.lit("stray call").alias("kind"), "call_id", F.when(F.col("call_id").isNull(), "no id").otherwise("repeated id").alias("problem"), F.to_json(F.struct("call.arguments", F.col("call_id").alias("id"), "call.name")).alias("json"))
     return said.unionByName(linked).unionByName(stray).unionByName(twice)
