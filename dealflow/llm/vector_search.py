@@ -2,7 +2,8 @@
 
 A query opens the clusters in the order of their distance, going down where a
 cluster has parts, and visits as many leaves as a set of trial queries needed
-to find the wanted share of their true neighbours.
+to find the wanted share of their true neighbours, and more where these hold too
+few vectors.
 """
 
 from __future__ import annotations
@@ -142,9 +143,20 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 10, id_column
         visits.append(ranks[x.query_id][x.leaf])
     visits = int(np.quantile(visits, RECALL, method="higher"))
 
+    sizes = {x.leaf: x["count"] for x in indexed.groupBy("leaf").count().collect()}  # a row for each leaf of the tree
+
+    def opened(query: np.ndarray) -> list[int]:
+        chosen, held = [], 0
+        for leaf in tree.best_first(query):
+            if len(chosen) >= visits and held > k:  # one of them may be the query itself
+                break
+            chosen.append(leaf)
+            held += sizes.get(leaf, 0)
+        return chosen
+
     def open_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [[leaf for leaf, _ in zip(tree.best_first(query), range(visits), strict=False)] for query in as_matrix(batch.column("vector"), width)]
+            lists = [opened(query) for query in as_matrix(batch.column("vector"), width)]
             row = pa.array(np.repeat(np.arange(len(lists)), [len(x) for x in lists]))
             yield batch.take(row).append_column("leaf", pa.array([leaf for x in lists for leaf in x], pa.int64()))
 

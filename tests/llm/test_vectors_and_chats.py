@@ -62,6 +62,15 @@ def test_neighbours_match_brute_force(vectors):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_query_gets_all_its_neighbours_among_tight_groups(spark):
+    rng = np.random.default_rng(8)
+    groups = np.repeat(rng.normal(size=(40, 8)) * 5, 200, axis=0) + rng.normal(size=(8000, 8)) * 0.01
+    vectors = np.concatenate([groups, rng.normal(size=(100, 8)) * 5])
+    table = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") % 4 == 0).groupBy("query_id").count().toPandas()
+    assert len(found) == 2025 and (found["count"] == 10).all()
+
+
 def test_components_of_stars_and_chains(spark):
     links = [(0, k) for k in range(1, 50)] + [(100 + k, 101 + k) for k in range(40)] + [(7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
