@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealflow.llm import kneser_ney, likelihood, mixing, packing, simhash, token_files, toxicity
 from dealflow.llm.embedding_duplicates import link_vectors
+from dealflow.llm.repeated_passages import without_repeats
 from dealflow.llm.tables import shared_path
 from dealflow.llm.vector_search import nearest_neighbours
 
@@ -75,3 +76,10 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings to every one whose id is divisible by 100."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0).withColumnRenamed("id", "vec_id")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left once strings of 200 bytes that occur twice are gone, with a hash of what is left."""
+    found = without_repeats(_table(spark, folder, "documents"))
+    removed = F.col("n_bytes") - F.length("kept")
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
