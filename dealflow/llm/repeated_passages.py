@@ -85,7 +85,7 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         place, first, last = place[first], starts[first], starts[last]
         near, far = place - last, place - first
         whole = _mixed((sums[last + WIDTH] - sums[first]) * down[first] + (near * 256 + far).astype(np.uint64))
-        found.append((place + begin, near, far, cores[place], whole))
+        found.append((place + begin, near, far, _mixed(cores[place]), whole))  # anchors have small hashes, which alone would fill few shards
     if not found:
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
