@@ -90,16 +90,16 @@ def mix_plan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
-    """The mix itself: rows of ``docs`` repeated, left out or, for one document of a source, cut after its last word taken.
+    """The mix itself: rows of ``docs``, unchanged, repeated or left out.
 
-    Rows without words are kept once.
+    The last document taken from a source counts as whole if most of its words
+    are wanted, so a source may miss its target by half of that document.  Rows
+    without words are kept once.  Columns may have any name.
     """
     plan = mix_plan(docs, id_column, text_column, source_column)
-    kept = plan.where("taken > 0 or size = 0").groupBy(F.col("id").alias("_id"), F.col("source").alias("_source"), "size").agg(F.max("taken").alias("_taken"))
-    words = F.coalesce(F.regexp_count(text_column, F.lit(WORD_PATTERN)), F.lit(0))
-    match = docs[id_column].eqNullSafe(kept["_id"]) & docs[source_column].eqNullSafe(kept["_source"]) & (words == kept["size"])
-    copies = F.greatest(F.lit(1), F.ceil(F.coalesce(F.try_divide("_taken", "size"), F.lit(1)))).cast("int")
-    rows = docs.join(kept, match).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    left = (F.col("_taken") - (F.col("_copy") - 1) * F.col("size")).cast("int")
-    cut = F.array_join(F.slice(F.regexp_extract_all(text_column, F.lit(rf"[\x20\x09-\x0D]*{WORD_PATTERN}"), F.lit(0)), F.lit(1), left), "")
-    return rows.withColumn(text_column, F.when((left >= F.col("size")) | (F.col("size") == 0), F.col(text_column)).otherwise(cut)).select(docs.columns)
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.try_divide("taken", "size"))).cast("int")
+    kept = plan.groupBy(F.struct("id", "source", "size").alias("key")).agg(F.max(copies).alias("copies")).where("copies > 0")
+    words = F.coalesce(F.regexp_count(text_column, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_column).alias("id"), F.col(source_column).alias("source"), words.alias("size")).alias("key"))
+    rows = rows.join(kept, rows["key"].eqNullSafe(kept["key"]))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -175,11 +175,15 @@ class UnitEncoder:
 
     def _learn(self, new: list[bytes]) -> None:
         texts = [x.decode() for x in new]
-        # Words of letters alone are one piece each, so many can be encoded as one text and told apart by their edges.
+        # Words of letters alone are nearly always one piece each, so many can be encoded as one text and told apart by their edges.
+        # Where a tokenizer splits one of them, the edges are more than the words, and these are encoded one by one.
         words = [k for k, x in enumerate(texts) if (x[1:].isalpha() and x[0] == " " if self.spaced else x.isalpha())]
+        groups = [words[first : first + 500] for first in range(0, len(words), 500)]
+        ids, sizes = self._ids_of(["".join(texts[k] if self.spaced else f"{texts[k]} " for k in group) for group in groups])
+        found = np.diff(np.append(0, np.cumsum(self.is_edge[ids]))[np.append(0, np.cumsum(sizes))])
+        whole = found == np.fromiter(map(len, groups), np.int64, len(groups))
+        ids, words = ids[np.repeat(whole, sizes)], [k for group, fits in zip(groups, whole, strict=True) if fits for k in group]
         others = sorted(set(range(len(texts))).difference(words))
-        joined = ["".join(texts[k] if self.spaced else f"{texts[k]} " for k in words[first : first + 500]) for first in range(0, len(words), 500)]
-        ids, _ = self._ids_of(joined)
         edges = np.flatnonzero(self.is_edge[ids])
         sizes = np.diff(np.append(edges, len(ids))) if self.spaced else np.diff(edges, prepend=-1)
         more, more_sizes = self._ids_of([texts[k] for k in others])
