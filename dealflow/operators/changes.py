@@ -188,3 +188,38 @@ def stage_velocity_by_segment(durations: DataFrame, deals: DataFrame) -> DataFra
         rnd(F.avg("days_to_engage"), 1).alias("avg_days_to_engage"),
         rnd(F.avg("days_engaged_to_close"), 1).alias("avg_days_engaged_to_close"),
     )
+
+
+def pipeline_movement(updates: DataFrame, last_month: str = "2025-12") -> DataFrame:
+    """How the open pipeline changed in each UTC month, from that of the first change to ``last_month``.
+
+    A deal is compared only at the ends of months in which it changed; in all
+    others it stays as it was.  The open deals at a month's end are then a
+    running total over one row per month.
+    """
+    month = F.trunc(utc_date("changed_at"), "month")
+    last = F.max_by(F.struct("change_type", "deal_stage", "close_value"), _order_key()).alias("last")
+    ends = _keyed(updates).withColumn("month", month).groupBy("opportunity_id", "month").agg(last)
+    stage = F.when(F.col("last.deal_stage").isin("Won", "Lost"), F.col("last.deal_stage")).otherwise("open")
+    ends = ends.withColumn("now", F.when(F.col("last.change_type") == DELETE, "absent").otherwise(stage))
+    ends = ends.withColumn("before", F.lag("now", 1, "absent").over(Window.partitionBy("opportunity_id").orderBy("month")))
+    before, now = F.col("before"), F.col("now")
+    began = before.isin("open", "absent")
+    moves = {
+        "new_deals": (before == "absent") & (now != "absent"),
+        "won_deals": began & (now == "Won"),
+        "lost_deals": began & (now == "Lost"),
+        "removed_deals": (before == "open") & (now == "absent"),
+        "reopened_deals": before.isin("Won", "Lost") & (now == "open"),
+    }
+    value = F.sum(F.when(moves["won_deals"], F.col("last.close_value").cast("decimal(38,9)"))).alias("won_value")
+    moved = ends.groupBy("month").agg(*(F.count(F.when(x, 1)).alias(name) for name, x in moves.items()), value)
+
+    final = F.to_date(F.lit(f"{last_month}-01"))
+    first = moved.agg(F.min("month").alias("first")).where(F.col("first") <= final)
+    months = first.select(F.explode(F.sequence("first", final, F.expr("interval 1 month"))).alias("month"))
+    months = months.join(moved, "month", "left").fillna(0, list(moves))
+    net = F.col("new_deals") + F.col("reopened_deals") - F.col("won_deals") - F.col("lost_deals") - F.col("removed_deals")
+    closing = F.sum(net).over(Window.orderBy("month"))  # one row per month
+    months = months.withColumn("closing_deals", closing).withColumn("opening_deals", F.col("closing_deals") - net)
+    return months.select(month_of("month").alias("month"), "opening_deals", *moves, "closing_deals", F.coalesce(F.col("won_value").cast("double"), F.lit(0.0)).alias("won_value"))

@@ -76,10 +76,16 @@ def rep_stats(deals: DataFrame, as_of=None, rules: Rules = DEFAULT_RULES) -> Dat
     )
 
 
+def _mean_book() -> Column:
+    """Mean book of the reps, added up in decimals so that row order never matters."""
+    book = F.col("avg_territory_account_revenue")
+    return F.try_divide(F.sum(book.cast("decimal(38,6)")).cast("double"), F.count(book))
+
+
 def _office_means(reps: DataFrame) -> DataFrame:
     return reps.groupBy("regional_office").agg(
         decimal_mean(F.col("total_revenue"), 2).alias("region_avg_revenue"),
-        F.avg("avg_territory_account_revenue").alias("_office_book"),
+        _mean_book().alias("_office_book"),
     )
 
 
@@ -102,7 +108,7 @@ def territory_quality_index(reps: DataFrame) -> DataFrame:
 
 
 def _adjusted(reps_with_means: DataFrame) -> Column:
-    global_book = reps_with_means.agg(F.avg("avg_territory_account_revenue")).scalar()
+    global_book = reps_with_means.agg(_mean_book()).scalar()
     factor = safe_div(F.nullif(F.col("_office_book"), F.lit(0.0)), F.nullif(global_book, F.lit(0.0)))
     return rnd(safe_div(F.col("total_revenue"), factor), 2)
 

@@ -11,6 +11,8 @@ adaptive execution chooses the join from measured sizes at run time.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -195,9 +197,11 @@ def top_open_deals_per_rep(scored: DataFrame, k: int = 5, rules: Rules = DEFAULT
 def expected_revenue_forecast(deals: DataFrame, products_small: bool = False, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Expected open revenue per office: list price weighted by segment win rate."""
     rows = _attach_history(deals, products_small, rules)
-    price = F.coalesce(F.col("product_list_price").cast("double"), F.lit(0.0))
+    # Decimals add up to the same in any order; prices have cents and rates one decimal.
+    price = F.coalesce(F.col("product_list_price").cast("decimal(16,2)"), F.lit(0))
+    percent = F.coalesce(F.col("segment_win_rate_pct").cast("decimal(4,1)"), F.lit(0))
     g = rows.groupBy("regional_office").agg(
         F.count(F.lit(1)).cast("bigint").alias("open_deals"),
-        F.sum(price * F.col("segment_win_rate_pct") / F.lit(100.0)).alias("_expected"),
+        F.sum(price * percent).alias("_hundredfold"),
     )
-    return g.select("regional_office", "open_deals", rnd(F.coalesce(F.col("_expected"), F.lit(0.0)), 2).alias("expected_revenue"))
+    return g.select("regional_office", "open_deals", F.round(F.col("_hundredfold") * F.lit(Decimal("0.01")), 2).cast("double").alias("expected_revenue"))

@@ -9,9 +9,10 @@ and intermediate relations as SQL views, store the four marts (built
 concurrently) and the quality report as tables, and return one row per
 output with its row count.  Each consumer of the enriched deals re-derives
 them from a column-pruned scan with broadcast dimension joins, which at
-scale costs less than writing a full copy of the enriched fact.  Every stored table is written as a new numbered version and becomes
-visible only when complete, so a run that is stopped and started again ends
-with exactly one clean run's outputs.  The program exits with status 1 when
+scale costs less than writing a full copy of the enriched fact.  Every stored
+table is published under its name, which shows the previous build until the new
+one is complete, so a run that is stopped and started again ends with exactly one
+clean run's outputs.  The program exits with status 1 when
 any check fails.
 """
 
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from dealflow.functions.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from dealflow.operators import cohorts, funnel, quality, reps, scoring
 from dealflow.plans.model import CrmModel
-from dealflow.sources.sinks import land_table, register_views, row_counts
+from dealflow.sources.published import publish
+from dealflow.sources.sinks import register_views, row_counts
 from dealflow.sources.storage import run_concurrently
 
 def mart_builders(model: CrmModel) -> dict[str, Callable[[], DataFrame]]:
@@ -35,8 +37,8 @@ def mart_builders(model: CrmModel) -> dict[str, Callable[[], DataFrame]]:
     return {
         "mart_funnel_analysis": lambda: funnel.funnel_analysis(model.int_stage_transitions),
         "mart_rep_performance": lambda: reps.rep_performance(model.int_deals_enriched, model.as_of, model.rules),
-        "mart_deal_scoring": lambda: scoring.deal_scoring(model.int_deals_enriched, model.broadcastable["products"], model.rules),
-        "mart_cohort_analysis": lambda: cohorts.cohort_analysis(model.deals_with_tenure),
+        "mart_deal_scoring": lambda: scoring.deal_scoring(model.int_deals_enriched, model.broadcastable["products"], model.rules, ordered=False),
+        "mart_cohort_analysis": lambda: cohorts.cohort_analysis(model.deals_with_tenure, ordered=False),
     }
 
 
@@ -57,9 +59,9 @@ def build_marts(
     relations = model.relations()
     register_views(spark, relations)
     stored = run_concurrently(
-        {name: (lambda build=build, name=name: land_table(build(), output_root, name)) for name, build in mart_builders(model).items()}
+        {name: (lambda build=build, name=name: publish(build(), output_root, name)) for name, build in mart_builders(model).items()}
     )
-    report = land_table(quality.quality_report({**relations, **stored}), output_root, "quality_report")
+    report = publish(quality.quality_report({**relations, **stored}), output_root, "quality_report")
     outputs = {**relations, **stored, "quality_report": report}
     return row_counts(outputs, "relation"), report
 

@@ -9,17 +9,20 @@ live in ``dealflow.operators``.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.rules import DEFAULT_AS_OF
-from dealflow.operators import backfill, changes, cohorts, hierarchy, win_model, enrich, funnel, quality, reports, reps, scoring, staging
+from dealflow.operators import backfill, changes, cohorts, enrich, funnel, hierarchy, names, quality, rep_skill, reports, reps, scoring, staging, survival, win_model
 from dealflow.plans import build
 from dealflow.plans.model import CrmModel
 from dealflow.sources import sinks
 from dealflow.sources.extracts import CrmExtracts
+from dealflow.sources.published import publication_report, publish
+from dealflow.sources.published import publish_marts as publish_all
 from dealflow.sources.storage import checkpoint_root, cut_lineage, join_path, run_concurrently
 from dealflow.sources.versioned import DealStateStore, VersionedTable
 from dealflow.streaming import feeds
@@ -145,6 +148,10 @@ def win_rate_by_age(spark: SparkSession, root: str) -> DataFrame:
     return funnel.win_rate_by_age(_model(spark, root).int_stage_transitions)
 
 
+def deal_survival_by_age(spark: SparkSession, root: str) -> DataFrame:
+    return survival.deal_survival_by_age(_model(spark, root).int_deals_enriched)
+
+
 def win_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
     return funnel.win_rate_by_segment(_model(spark, root).int_deals_enriched, "sector")
 
@@ -208,6 +215,11 @@ def manager_rollup(spark: SparkSession, root: str) -> DataFrame:
     return reps.manager_rollup(_model(spark, root).int_deals_enriched)
 
 
+def rep_skill_win_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Each rep's win rate once the accounts and products they were given are accounted for."""
+    return rep_skill.rep_skill_win_rate(_model(spark, root).stg_opportunities)
+
+
 # ---------------------------------------------------------------- scoring
 
 
@@ -266,7 +278,7 @@ def expected_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_rep_tenure(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).deals_with_tenure.select("opportunity_id", "sales_agent", "tenure_bucket")
+    return _model(spark, root).deals_with_tenure
 
 
 def cohort_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -349,6 +361,17 @@ def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.referential_integrity_report(m.stg_opportunities, m.stg_sales_teams, m.stg_accounts, m.stg_products)
 
 
+def repair_deal_names(spark: SparkSession, root: str) -> DataFrame:
+    """The name that was meant for each one that matches no dimension row; stores the deals with these names as ``deals_repaired``."""
+    m = _model(spark, root)
+    dimensions = {"sales_agent": m.stg_sales_teams, "account": m.stg_accounts, "product": m.stg_products}
+    parts = [rows.select(F.lit(name).alias("dimension"), F.col(name).alias("name")) for name, rows in dimensions.items()]
+    missing = quality.referential_integrity_report(m.stg_opportunities, *dimensions.values())
+    matches = cut_lineage(names.match_names(missing, parts[0].union(parts[1]).union(parts[2])))
+    _published(spark, "deals_repaired", names.repaired_deals(m.stg_opportunities, matches))
+    return matches
+
+
 def dedupe_opportunities(spark: SparkSession, root: str) -> DataFrame:
     return quality.dedupe_opportunities(_raw(spark, root).opportunities)
 
@@ -401,8 +424,8 @@ def _output_root(spark: SparkSession) -> str:
 
 
 def _published(spark: SparkSession, name: str, df: DataFrame, order=None) -> DataFrame:
-    """Store ``df`` as table ``name``, replacing the previous build; return the stored rows."""
-    stored = sinks.land_table(df, _output_root(spark), name)
+    """Publish ``df`` under ``name`` in place of the previous build; return the stored rows."""
+    stored = publish(df, _output_root(spark), name)
     return stored.orderBy(*order) if order else stored
 
 
@@ -416,9 +439,14 @@ def _job_folder(spark: SparkSession, name: str, root: str) -> str:
     return join_path(_output_root(spark), "jobs", name, source)
 
 
+def _feed_folder(spark: SparkSession, name: str, root: str) -> str:
+    """The job folder for the feed as it now is: a feed file that was replaced is read from the start."""
+    return join_path(_job_folder(spark, name, root), feeds.feed_version(spark, join_path(root, "opportunity_updates.parquet")))
+
+
 def upsert_deal_changes(spark: SparkSession, root: str) -> DataFrame:
     """Merge the change feed into a current-deals table with a restartable stream; return the result."""
-    base = stream_folders(_job_folder(spark, "upsert", root))
+    base = stream_folders(_feed_folder(spark, "upsert", root))
     store = DealStateStore(spark, base["state"])
     stream = feeds.read_change_table(spark, join_path(root, "opportunity_updates.parquet"))
     feeds.maintain_deal_state(stream, store, base["checkpoint"])
@@ -429,7 +457,7 @@ def deal_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the deal history from the change feed as a stream (append and close versions)."""
     from dealflow.plans.refresh import HistoryRefresh
 
-    base = stream_folders(_job_folder(spark, "history", root))
+    base = stream_folders(_feed_folder(spark, "history", root))
     history = HistoryRefresh(spark, base["output"])
     stream = feeds.read_change_table(spark, join_path(root, "opportunity_updates.parquet"))
     feeds.for_each_batch(stream, base["checkpoint"], [history.apply])
@@ -457,8 +485,13 @@ def observed_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     return changes.observed_funnel_counts(_updates(spark, root))
 
 
+def pipeline_movement(spark: SparkSession, root: str) -> DataFrame:
+    """How deals entered, left and returned to the open pipeline in each month."""
+    return changes.pipeline_movement(_updates(spark, root))
+
+
 def streaming_change_counts(spark: SparkSession, root: str) -> DataFrame:
-    base = stream_folders(_job_folder(spark, "change-counts", root))
+    base = stream_folders(_feed_folder(spark, "change-counts", root))
     output = VersionedTable(spark, base["output"])
     stream = feeds.read_change_table(spark, join_path(root, "opportunity_updates.parquet"))
     feeds.run_change_counts(stream, output, base["checkpoint"])
@@ -466,7 +499,7 @@ def streaming_change_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_daily_bookings(spark: SparkSession, root: str) -> DataFrame:
-    base = stream_folders(_job_folder(spark, "daily-bookings", root))
+    base = stream_folders(_feed_folder(spark, "daily-bookings", root))
     output = VersionedTable(spark, base["output"])
 
     def bookings(change):
@@ -482,7 +515,7 @@ def streaming_deal_scoring(spark: SparkSession, root: str) -> DataFrame:
     from dealflow.plans.refresh import ScoreRefresh
 
     m = _model(spark, root)
-    base = stream_folders(_job_folder(spark, "deal-scoring", root))
+    base = stream_folders(_feed_folder(spark, "deal-scoring", root))
     teams, accounts, products = m.stg_sales_teams, m.stg_accounts, m.stg_products
     small = m.broadcastable
 
@@ -511,6 +544,15 @@ def write_marts(spark: SparkSession, root: str) -> DataFrame:
     return sinks.write_marts(marts, join_path(_output_root(spark), "mart_folders"))
 
 
+def publish_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the marts as of a month ago, then as of today; rows shown and kept per mart."""
+    out = join_path(_output_root(spark), "published")
+    for as_of in (dt.date(2025, 12, 1), DEFAULT_AS_OF):
+        marts = build.mart_builders(CrmModel.from_folder(spark, root, as_of=as_of))
+        publish_all(marts, out)
+    return publication_report(spark, out, sorted(marts))
+
+
 def register_views(spark: SparkSession, root: str) -> DataFrame:
     """Expose the six staging and intermediate relations to SQL; rows per view."""
     return sinks.register_views(spark, _model(spark, root).relations())
@@ -554,6 +596,24 @@ def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
     return win_model.predict_open(model, deals)
 
 
+def score_with_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the stored win model to all deals as they now stand in the change feed.
+
+    The model is only loaded; it is fitted first if none was ever stored for
+    this folder.  How it does against a plain guess is stored beside it.
+    """
+    folder = _job_folder(spark, "win-model", root)
+    if not win_model.WinModel.is_stored(spark, join_path(folder, "model")):
+        win_probability_model(spark, root)
+    model = win_model.WinModel.load(spark, join_path(folder, "model"))
+    m = _model(spark, root)
+    state = staging.stage_opportunities(changes.as_opportunities(upsert_deal_changes(spark, root)))
+    deals = enrich.enrich_deals(state, m.stg_sales_teams, m.stg_accounts, m.stg_products, m.as_of, m.rules, m.broadcastable)
+    deals = cut_lineage(deals)
+    win_model.compare_with_guess(model, deals).write.mode("overwrite").parquet(join_path(folder, "feed_evaluation"))
+    return win_model.predict_all(model, deals)
+
+
 # ---------------------------------------------------------------- score history
 
 
@@ -573,7 +633,7 @@ def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     from dealflow.plans.refresh import MartRefresh
 
     m = _model(spark, root)
-    base = stream_folders(_job_folder(spark, "mart-refresh", root))
+    base = stream_folders(_feed_folder(spark, "mart-refresh", root))
     refresh = MartRefresh(spark, base["output"], m.stg_sales_teams, m.stg_accounts, m.stg_products, m.as_of, m.rules, m.broadcastable)
     stream = feeds.read_change_table(spark, join_path(root, "opportunity_updates.parquet"))
     feeds.maintain_deal_state(stream, DealStateStore(spark, base["state"]), base["checkpoint"], [refresh])

@@ -75,6 +75,16 @@ def read_change_table(spark: SparkSession, path: str) -> DataFrame:
     return read_change_stream(spark, folder, name)
 
 
+def feed_version(spark: SparkSession, path: str) -> str:
+    """A text that changes if a feed stored as one file is replaced; streams remember files by name alone.
+
+    A feed stored as a folder only gains files and has one version.
+    """
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(location)
+    return "parts" if status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def change_counts(stream: DataFrame, max_lateness: str = "46 days") -> DataFrame:
     """Distinct changes per UTC day and change type, as a streaming aggregate."""
     unique = stream.withWatermark("changed_at", max_lateness).dropDuplicatesWithinWatermark(["change_id"])
