@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.rules import DEFAULT_AS_OF
-from dealflow.operators import backfill, changes, cohorts, enrich, funnel, hierarchy, names, quality, rep_skill, reports, reps, scoring, staging, survival, win_model
+from dealflow.operators import backfill, changes, cohorts, enrich, funnel, hierarchy, intervals, names, patterns, quality, reconcile, rep_skill, reports, reps, scoring, staging, survival, win_model
 from dealflow.plans import build
 from dealflow.plans.model import CrmModel
 from dealflow.sources import sinks
@@ -152,6 +152,22 @@ def deal_survival_by_age(spark: SparkSession, root: str) -> DataFrame:
     return survival.deal_survival_by_age(_model(spark, root).int_deals_enriched)
 
 
+def monthly_win_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Expected wins and revenue of the open deals per office, for each of the next twelve months."""
+    deals = _model(spark, root).int_deals_enriched
+    return survival.monthly_win_outlook(deals, cut_lineage(survival.deal_survival_by_age(deals)), DEFAULT_AS_OF)
+
+
+def losing_deal_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """The combinations of rep, account and product traits whose deals are lost most."""
+    return patterns.losing_deal_patterns(_model(spark, root).int_deals_enriched)
+
+
+def win_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """How far each segment's historical win rate can be trusted."""
+    return intervals.win_rate_intervals(_model(spark, root).int_deals_enriched)
+
+
 def win_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
     return funnel.win_rate_by_segment(_model(spark, root).int_deals_enriched, "sector")
 
@@ -490,6 +506,11 @@ def pipeline_movement(spark: SparkSession, root: str) -> DataFrame:
     return changes.pipeline_movement(_updates(spark, root))
 
 
+def reconcile_snapshot_with_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every deal on which the snapshot and the change feed disagree, and in what."""
+    return reconcile.reconcile_snapshot_with_feed(_model(spark, root).stg_opportunities, _updates(spark, root))
+
+
 def streaming_change_counts(spark: SparkSession, root: str) -> DataFrame:
     base = stream_folders(_feed_folder(spark, "change-counts", root))
     output = VersionedTable(spark, base["output"])
@@ -625,6 +646,12 @@ def daily_score_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def deal_tier_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How deals rated Hot, Warm or Cold at the start of each month ended."""
+    current = staging.stage_opportunities(changes.as_opportunities(changes.current_deals(_updates(spark, root))))
+    return backfill.deal_tier_backtest(daily_score_history(spark, root), current)
+
+
 # ---------------------------------------------------------------- incremental marts
 
 

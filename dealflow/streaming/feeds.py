@@ -60,16 +60,21 @@ def read_change_stream(
     return reader.parquet(folder)
 
 
+def _feed_status(spark: SparkSession, path: str):
+    """What the file system tells about the feed; a missing feed is an error."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        raise FileNotFoundError(f"no change feed at {path}")
+    return files.getFileStatus(location)
+
+
 def read_change_table(spark: SparkSession, path: str) -> DataFrame:
     """The change feed as a stream, stored as one Parquet file or as a folder of part files.
 
     A missing feed raises an error when the stream is defined.
     """
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(location):
-        raise FileNotFoundError(f"no change feed at {path}")
-    if files.getFileStatus(location).isDirectory():
+    if _feed_status(spark, path).isDirectory():
         return read_change_stream(spark, path)
     folder, name = path.rsplit("/", 1)
     return read_change_stream(spark, folder, name)
@@ -80,8 +85,7 @@ def feed_version(spark: SparkSession, path: str) -> str:
 
     A feed stored as a folder only gains files and has one version.
     """
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    status = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(location)
+    status = _feed_status(spark, path)
     return "parts" if status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"
 
 
