@@ -27,6 +27,7 @@ from dealflow.sources.storage import checkpoint_root, cut_lineage, join_path, ru
 from dealflow.sources.versioned import DealStateStore, VersionedTable
 from dealflow.streaming import feeds
 from dealflow.streaming.feeds import stream_folders
+from dealflow.streaming.stalled import StallWatch
 
 
 def _model(spark: SparkSession, root: str) -> CrmModel:
@@ -511,6 +512,14 @@ def reconcile_snapshot_with_feed(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.reconcile_snapshot_with_feed(_model(spark, root).stg_opportunities, _updates(spark, root))
 
 
+def stalled_deal_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert for each open deal on the day it stalls, kept current by a restartable stream."""
+    base = stream_folders(_feed_folder(spark, "stalled-deals", root))
+    watch = StallWatch(spark, base["output"])
+    feeds.for_each_batch(feeds.read_change_table(spark, join_path(root, "opportunity_updates.parquet")), base["checkpoint"], [watch.apply])
+    return watch.read(DEFAULT_AS_OF)
+
+
 def streaming_change_counts(spark: SparkSession, root: str) -> DataFrame:
     base = stream_folders(_feed_folder(spark, "change-counts", root))
     output = VersionedTable(spark, base["output"])
