@@ -157,6 +157,8 @@ def score_texts(docs: DataFrame, pieces_path: str, train: Column, class_column:
         trust = REUSED * since / (since + 50)
         reused = trust * before / np.maximum(since, 1)
 
+        untrusted = np.log(1 - REUSED * lengths / (lengths + 50))  # what is left for the end of a text after all its words
+
         starts, filled = np.cumsum(lengths) - lengths, lengths > 0
 
         def per_text(values: np.ndarray) -> np.ndarray:
@@ -172,7 +174,7 @@ def score_texts(docs: DataFrame, pieces_path: str, train: Column, class_column:
                 continue
             share = (1 - SHARED) * own / size + SHARED * everywhere
             end = (1 - SHARED) * ends[k] / size + SHARED * (ends.sum() + 0.5) / (n + 1)
-            scores.append(per_text(np.log((1 - trust) * share[codes] + reused)) + np.log(end))
+            scores.append(per_text(np.log((1 - trust) * share[codes] + reused)) + np.log(end) + untrusted)
         if not scores:
             scores.append(per_text(np.log((1 - trust) * everywhere[codes] + reused)))
         return pa.table(
