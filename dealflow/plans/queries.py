@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.rules import DEFAULT_AS_OF
-from dealflow.operators import backfill, changes, cohorts, enrich, funnel, hierarchy, intervals, names, patterns, quality, reconcile, rep_skill, reports, reps, scoring, staging, survival, win_model
+from dealflow.operators import backfill, changes, cohorts, enrich, funnel, hierarchy, intervals, names, patterns, quality, reconcile, rep_skill, reports, reps, scoring, staging, survival, territories, win_model
 from dealflow.plans import build
 from dealflow.plans.model import CrmModel
 from dealflow.sources import sinks
@@ -237,6 +237,12 @@ def rep_skill_win_rate(spark: SparkSession, root: str) -> DataFrame:
     return rep_skill.rep_skill_win_rate(_model(spark, root).stg_opportunities)
 
 
+def even_out_territories(spark: SparkSession, root: str) -> DataFrame:
+    """Which accounts should pass from reps with rich books to reps with poor ones in the same office."""
+    m = _model(spark, root)
+    return territories.even_out_territories(m.int_deals_enriched, m.stg_sales_teams)
+
+
 # ---------------------------------------------------------------- scoring
 
 
