@@ -1,10 +1,10 @@
 """Cohort analysis: win rate, deal size, cycle, closure and open value per
 engage month and segment, plus rolling win rates.
 
-Rep tenure is a small per-agent aggregate joined back to the deals (adaptive
-execution broadcasts it at run time when it is small, or splits a hot
-agent's partition), rather than a window over each agent's deals.  The
-rolling windows run over the cohort rows, which are already aggregated.
+Deals are first counted by cohort keys and rep; rep tenure, a per-agent
+aggregate, is then joined to these counts, so the deals themselves are never
+shuffled by rep.  The rolling windows run over the cohort rows, which are
+already aggregated.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.functions.columns import count_if, decimal_mean, double_mean, money_sum, pct, rnd
+from dealflow.functions.columns import count_if, money_sum, pct, rnd, safe_div
 from dealflow.functions.rules import DEFAULT_RULES, Rules
 from dealflow.operators.ranking import null_safe_join
 from dealflow.operators.reps import rep_tenure
@@ -31,21 +31,34 @@ def attach_rep_tenure(deals: DataFrame, as_of=None, rules: Rules = DEFAULT_RULES
     return deals.join(lookup, on="sales_agent", how="left").select(*deals.columns, "tenure_bucket")
 
 
-def _cohort_aggs():
-    won, closed = F.col("is_won"), F.col("is_closed")
-    return [
-        F.count(F.lit(1)).cast("bigint").alias("total_deals"),
+def cohort_counts(deals: DataFrame, as_of=None, rules: Rules = DEFAULT_RULES, tenure: DataFrame | None = None) -> DataFrame:
+    """Deals counted and summed by cohort keys and rep, each row with the rep's tenure bucket.
+
+    Only these counts, not the deals, meet the tenure table.  Deals without an engage month are left out.
+    """
+    won, closed, value = F.col("is_won"), F.col("is_closed"), F.col("close_value")
+    counted = deals.where("engage_cohort_month is not null").groupBy(*COHORT_KEYS[:-1], "sales_agent").agg(
+        F.count("*").alias("total_deals"),
         count_if(closed).alias("closed_deals"),
         count_if(won).alias("won_deals"),
-        decimal_mean(F.when(won, F.col("close_value")), 2).alias("avg_deal_size_won"),
-        double_mean(F.when(won, F.col("days_to_close")), 1).alias("avg_sales_cycle_days"),
-        money_sum(F.when(won, F.col("close_value"))).alias("total_revenue"),
-        money_sum(F.when(~closed, F.col("close_value"))).alias("open_pipeline_value"),
-    ]
+        F.count(F.when(won, value)).alias("valued_deals"),
+        money_sum(F.when(won, value)).alias("total_revenue"),
+        F.count(F.when(won, F.col("days_to_close"))).alias("timed_deals"),
+        F.sum(F.when(won, F.col("days_to_close"))).alias("total_days"),
+        money_sum(F.when(~closed, value)).alias("open_pipeline_value"),
+    )
+    return attach_rep_tenure(counted, tenure=rep_tenure(deals, as_of, rules) if tenure is None else tenure)
 
 
-def _cohort_groups(with_tenure: DataFrame) -> DataFrame:
-    return with_tenure.filter(F.col("engage_cohort_month").isNotNull()).groupBy(*COHORT_KEYS).agg(*_cohort_aggs())
+def _cohort_groups(counts: DataFrame) -> DataFrame:
+    """One row per cohort from ``cohort_counts``."""
+    sums = [F.sum(c).alias(c) for c in ("total_deals", "closed_deals", "won_deals", "valued_deals", "timed_deals", "total_days")]
+    g = counts.groupBy(*COHORT_KEYS).agg(*sums, *[money_sum(c).alias(c) for c in ("total_revenue", "open_pipeline_value")])
+    return g.select(
+        "*",
+        rnd(safe_div("total_revenue", "valued_deals"), 2).alias("avg_deal_size_won"),
+        rnd(safe_div("total_days", "timed_deals"), 1).alias("avg_sales_cycle_days"),
+    )
 
 
 METRIC_COLUMNS = (
@@ -63,15 +76,15 @@ def _win_rate():
     return pct("won_deals", "closed_deals").alias("win_rate_pct")
 
 
-def cohort_metrics(with_tenure: DataFrame) -> DataFrame:
+def cohort_metrics(counts: DataFrame) -> DataFrame:
     """Deal counts, win rate, won deal size, cycle and revenue per cohort row."""
-    g = _cohort_groups(with_tenure)
+    g = _cohort_groups(counts)
     return g.select(*COHORT_KEYS, "total_deals", "closed_deals", "won_deals", _win_rate(), "avg_deal_size_won", "avg_sales_cycle_days", "total_revenue")
 
 
-def cohort_maturity(with_tenure: DataFrame) -> DataFrame:
+def cohort_maturity(counts: DataFrame) -> DataFrame:
     """Value still open and share of deals already closed per cohort row."""
-    g = _cohort_groups(with_tenure)
+    g = _cohort_groups(counts)
     return g.select(*COHORT_KEYS, "open_pipeline_value", pct("closed_deals", "total_deals").alias("cohort_closure_rate_pct"))
 
 
@@ -94,9 +107,9 @@ def rolling_win_rate(cohorts: DataFrame) -> DataFrame:
 COHORT_ANALYSIS_COLUMNS = (*COHORT_KEYS, *METRIC_COLUMNS, "open_pipeline_value", "cohort_closure_rate_pct", "rolling_3m_win_rate_pct")
 
 
-def cohort_table(with_tenure: DataFrame) -> DataFrame:
+def cohort_table(counts: DataFrame) -> DataFrame:
     """Cohort rows with every mart column except the rolling win rate."""
-    return _cohort_groups(with_tenure).select(
+    return _cohort_groups(counts).select(
         *COHORT_KEYS,
         "total_deals",
         "closed_deals",
@@ -118,9 +131,9 @@ def add_rolling(table: DataFrame, ordered: bool = True) -> DataFrame:
     return out.orderBy(*[F.col(c).asc_nulls_last() for c in ("engage_cohort_month", "account_size_tier", "product_series")])
 
 
-def cohort_analysis(with_tenure: DataFrame, ordered: bool = True) -> DataFrame:
+def cohort_analysis(counts: DataFrame, ordered: bool = True) -> DataFrame:
     """The cohort mart: metrics, maturity and the three-row rolling win rate."""
-    return add_rolling(cohort_table(with_tenure), ordered)
+    return add_rolling(cohort_table(counts), ordered)
 
 
 def _month_index(month: str):
@@ -151,9 +164,7 @@ def rolling_win_rate_calendar(deals: DataFrame, months: int = 3) -> DataFrame:
     return joined.select(tier, series, month, "win_rate_pct", "rolling_3m_win_rate_pct")
 
 
-def tenure_win_rate_trend(with_tenure: DataFrame) -> DataFrame:
-    """Win rate per rep tenure bucket and engage month."""
-    g = with_tenure.filter(F.col("engage_cohort_month").isNotNull()).groupBy("tenure_bucket", "engage_cohort_month").agg(
-        count_if(F.col("is_closed")).alias("closed_deals"), count_if(F.col("is_won")).alias("won_deals")
-    )
+def tenure_win_rate_trend(counts: DataFrame) -> DataFrame:
+    """Win rate per rep tenure bucket and engage month, from ``cohort_counts``."""
+    g = counts.groupBy("tenure_bucket", "engage_cohort_month").agg(F.sum("closed_deals").alias("closed_deals"), F.sum("won_deals").alias("won_deals"))
     return g.select("tenure_bucket", "engage_cohort_month", "closed_deals", "won_deals", pct("won_deals", "closed_deals").alias("win_rate_pct"))

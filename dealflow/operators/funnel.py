@@ -133,16 +133,18 @@ CUBE_KEYS = ("account_size_tier", "product_series", "regional_office")
 def segment_funnel_cube(stages: DataFrame) -> DataFrame:
     """Funnel counts for every subset of (size tier, series, office), subtotals and total included.
 
-    ``all_*`` flags tell a rolled-up null from a true null key.
+    ``all_*`` flags tell a rolled-up null from a true null key.  Only the counts
+    of the finest segments are copied for the subtotals, not the deals.
     """
     tier, series, office = CUBE_KEYS
-    g = _cohorted(stages).cube(*CUBE_KEYS).agg(
+    counted = _cohorted(stages).groupBy(*CUBE_KEYS).agg(F.count("*").alias("entered"), F.sum("reached_engaging").alias("engaged"), F.sum("reached_won").alias("won"))
+    g = counted.cube(*CUBE_KEYS).agg(
         (F.grouping(tier) == 1).alias("all_tiers"),
         (F.grouping(series) == 1).alias("all_series"),
         (F.grouping(office) == 1).alias("all_offices"),
-        F.count(F.lit(1)).cast("bigint").alias("deals_entered"),
-        F.coalesce(F.sum("reached_engaging"), F.lit(0)).cast("bigint").alias("deals_engaged"),
-        F.coalesce(F.sum("reached_won"), F.lit(0)).cast("bigint").alias("deals_won"),
+        F.coalesce(F.sum("entered"), F.lit(0)).alias("deals_entered"),
+        F.coalesce(F.sum("engaged"), F.lit(0)).alias("deals_engaged"),
+        F.coalesce(F.sum("won"), F.lit(0)).alias("deals_won"),
     )
     return g.select(
         *CUBE_KEYS,

@@ -147,10 +147,10 @@ def referential_integrity_report(deals: DataFrame, teams: DataFrame, accounts: D
     """Non-null deal references with no exactly equal key in the cleaned dimension, with deal counts."""
     parts = []
     for dim_name, dim, key in (("sales_agent", teams, "sales_agent"), ("account", accounts, "account"), ("product", products, "product")):
-        refs = deals.filter(F.col(dim_name).isNotNull()).select(F.col(dim_name).alias("value"))
+        refs = deals.filter(F.col(dim_name).isNotNull()).groupBy(F.col(dim_name).alias("value")).agg(F.count("*").alias("deals"))
         keys = sized(dim.select(F.col(key).alias("value")).distinct())
         missing = refs.join(keys, on="value", how="left_anti")
-        parts.append(missing.groupBy("value").agg(F.count(F.lit(1)).cast("bigint").alias("deals")).select(F.lit(dim_name).alias("dimension"), "value", "deals"))
+        parts.append(missing.select(F.lit(dim_name).alias("dimension"), "value", "deals"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -32,13 +32,14 @@ from dealflow.sources.published import publish
 from dealflow.sources.sinks import register_views, row_counts
 from dealflow.sources.storage import run_concurrently
 
+
 def mart_builders(model: CrmModel) -> dict[str, Callable[[], DataFrame]]:
     """A function per mart that builds it over the model (the rep mart stores its small rep table while building)."""
     return {
         "mart_funnel_analysis": lambda: funnel.funnel_analysis(model.int_stage_transitions),
         "mart_rep_performance": lambda: reps.rep_performance(model.int_deals_enriched, model.as_of, model.rules),
         "mart_deal_scoring": lambda: scoring.deal_scoring(model.int_deals_enriched, model.broadcastable["products"], model.rules, ordered=False),
-        "mart_cohort_analysis": lambda: cohorts.cohort_analysis(model.deals_with_tenure, ordered=False),
+        "mart_cohort_analysis": lambda: cohorts.cohort_analysis(model.cohort_counts, ordered=False),
     }
 
 

@@ -91,6 +91,10 @@ class CrmModel:
     def deals_with_tenure(self) -> DataFrame:
         return cohorts.attach_rep_tenure(self.int_deals_enriched, self.as_of, self.rules)
 
+    @property
+    def cohort_counts(self) -> DataFrame:
+        return cohorts.cohort_counts(self.int_deals_enriched, self.as_of, self.rules)
+
     def relations(self) -> dict[str, DataFrame]:
         """The six staging and intermediate relations by model name."""
         return {

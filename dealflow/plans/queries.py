@@ -305,15 +305,15 @@ def attach_rep_tenure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_metrics(_model(spark, root).deals_with_tenure)
+    return cohorts.cohort_metrics(_model(spark, root).cohort_counts)
 
 
 def cohort_maturity(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_maturity(_model(spark, root).deals_with_tenure)
+    return cohorts.cohort_maturity(_model(spark, root).cohort_counts)
 
 
 def rolling_win_rate(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.rolling_win_rate(cohorts.cohort_metrics(_model(spark, root).deals_with_tenure))
+    return cohorts.rolling_win_rate(cohorts.cohort_metrics(_model(spark, root).cohort_counts))
 
 
 def rolling_win_rate_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -322,13 +322,13 @@ def rolling_win_rate_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_analysis(spark: SparkSession, root: str) -> DataFrame:
     """The cohort mart, stored as ``mart_cohort_analysis``; returned by month, tier and series."""
-    mart = cohorts.cohort_analysis(_model(spark, root).deals_with_tenure, ordered=False)
+    mart = cohorts.cohort_analysis(_model(spark, root).cohort_counts, ordered=False)
     order = [F.col(c).asc_nulls_last() for c in ("engage_cohort_month", "account_size_tier", "product_series")]
     return _published(spark, "mart_cohort_analysis", mart, order)
 
 
 def tenure_win_rate_trend(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.tenure_win_rate_trend(_model(spark, root).deals_with_tenure)
+    return cohorts.tenure_win_rate_trend(_model(spark, root).cohort_counts)
 
 
 # ---------------------------------------------------------------- reports
@@ -527,7 +527,7 @@ def stalled_deal_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_change_counts(spark: SparkSession, root: str) -> DataFrame:
-    base = stream_folders(_feed_folder(spark, "change-counts", root))
+    base = stream_folders(_feed_folder(spark, "distinct-change-counts", root))
     output = VersionedTable(spark, base["output"])
     stream = feeds.read_change_table(spark, join_path(root, "opportunity_updates.parquet"))
     feeds.run_change_counts(stream, output, base["checkpoint"])

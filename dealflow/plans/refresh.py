@@ -159,7 +159,7 @@ class MartRefresh:
         self._write("mart_funnel_analysis", funnel.funnel_analysis(enrich.stage_transitions(deals, self.rules)), version)
         stats = self._write("rep_stats", reps.rep_stats(deals, self.as_of, self.rules), version)
         self._write("mart_rep_performance", reps.rank_reps(stats), version)
-        table = self._write("cohort_table", cohorts.cohort_table(cohorts.attach_rep_tenure(deals, self.as_of, self.rules)), version)
+        table = self._write("cohort_table", cohorts.cohort_table(cohorts.cohort_counts(deals, self.as_of, self.rules)), version)
         self._write("mart_cohort_analysis", cohorts.add_rolling(table, ordered=False), version)
         self._write("mart_deal_scoring", self.scoring(change, deals), version)
 
@@ -194,7 +194,7 @@ class MartRefresh:
             _semi(deals, shifted, "sales_agent").select(MONTH)
         )
         cohort_months = months.unionByName(shifted_months.filter(F.col(MONTH).isNotNull())).distinct()
-        fresh_table = cohorts.cohort_table(cohorts.attach_rep_tenure(_semi(deals, cohort_months, MONTH), tenure=tenure))
+        fresh_table = cohorts.cohort_table(cohorts.cohort_counts(_semi(deals, cohort_months, MONTH), tenure=tenure))
         table = self._write("cohort_table", _anti(previous["cohort_table"], cohort_months, MONTH).unionByName(fresh_table), version)
         self._write("mart_cohort_analysis", cohorts.add_rolling(table, ordered=False), version)
 

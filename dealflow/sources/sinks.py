@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.sources.extracts import CrmExtracts
+from dealflow.sources.published import publish
 from dealflow.sources.storage import cut_lineage, join_path, run_concurrently
 
 RAW_TABLES = ("opportunities", "accounts", "sales_teams", "products")
@@ -38,18 +39,18 @@ def land_table(df: DataFrame, root: str, name: str) -> DataFrame:
 
 
 def load_crm_extracts(extracts: CrmExtracts, root: str) -> DataFrame:
-    """Land the four raw extracts with their declared types; one row per table with rows landed.
+    """Land the four raw extracts with their declared types as ``raw_<table>``; one row per table with rows landed.
 
     Nothing is trimmed, filtered or de-duplicated.  A stored value that does
     not fit its declared type fails the read, and so the run.
     """
-    landed = {name: land_table(extracts.read(name), join_path(root, "raw"), name) for name in RAW_TABLES}
-    return row_counts(landed, "table_name")
+    landed = run_concurrently({name: (lambda name=name: publish(extracts.read(name), root, f"raw_{name}")) for name in RAW_TABLES})
+    return row_counts({name: landed[name] for name in RAW_TABLES}, "table_name")
 
 
 def load_data_dictionary(extracts: CrmExtracts, root: str) -> DataFrame:
     """Land the glossary as stored (types from the file) and return the landed rows."""
-    return land_table(extracts.data_dictionary(), join_path(root, "raw"), "data_dictionary")
+    return publish(extracts.data_dictionary(), root, "raw_data_dictionary")
 
 
 def write_marts(marts: Mapping[str, DataFrame], root: str) -> DataFrame:

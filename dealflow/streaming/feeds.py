@@ -1,11 +1,11 @@
 """Structured Streaming jobs over the deal change feed.
 
-* ``change_counts``: changes per UTC day and change type.  Redeliveries are
-  dropped with ``dropDuplicatesWithinWatermark`` on ``change_id``; the
-  watermark allows rows up to ``max_lateness`` behind the newest change
-  seen, so late rows still count in their own day while the de-duplication
-  state stays bounded.  The aggregate (one row per day and type) is written
-  in full each micro-batch.
+* ``change_counts``: changes per UTC day and change type.  The stream remembers
+  every ``change_id``, so a redelivery never counts twice and a change counts in
+  its own day however late it arrives.  That memory grows with the feed and is
+  spread over the shuffle partitions; keep it on disk with the RocksDB state
+  store.  The aggregate (one row per day and type) is written in full each
+  micro-batch.
 * ``maintain_deal_state``: merges each micro-batch into a ``DealStateStore``
   and then runs the given refresh steps on the new state (daily bookings,
   open-deal scores, marts).  Every output is a numbered version written by
@@ -89,9 +89,9 @@ def feed_version(spark: SparkSession, path: str) -> str:
     return "parts" if status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"
 
 
-def change_counts(stream: DataFrame, max_lateness: str = "46 days") -> DataFrame:
+def change_counts(stream: DataFrame) -> DataFrame:
     """Distinct changes per UTC day and change type, as a streaming aggregate."""
-    unique = stream.withWatermark("changed_at", max_lateness).dropDuplicatesWithinWatermark(["change_id"])
+    unique = stream.select("change_id", "changed_at", "change_type").dropDuplicates(["change_id"])
     return unique.groupBy(utc_date("changed_at").alias("change_date"), "change_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("changes")
     )
@@ -111,12 +111,11 @@ def run_change_counts(
     output: VersionedTable,
     checkpoint: str,
     *,
-    max_lateness: str = "46 days",
     available_now: bool = True,
     processing_time: str | None = None,
 ):
     """Start the change-count stream; each micro-batch stores the full count table as a version."""
-    counts = change_counts(stream, max_lateness)
+    counts = change_counts(stream)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         output.write(batch, batch_id)

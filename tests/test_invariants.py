@@ -49,15 +49,15 @@ def test_funnel_stage_counts_are_monotone(model):
 
 def test_funnel_and_cohort_revenue_agree(model):
     won_funnel = funnel.funnel_analysis(model.int_stage_transitions).agg(F.sum("total_revenue_won")).first()[0]
-    won_cohort = cohorts.cohort_analysis(model.deals_with_tenure, ordered=False).agg(F.sum("total_revenue")).first()[0]
+    won_cohort = cohorts.cohort_analysis(model.cohort_counts, ordered=False).agg(F.sum("total_revenue")).first()[0]
     assert won_funnel == won_cohort
 
 
 def test_results_do_not_depend_on_partitioning(spark, model):
     base = model.int_deals_enriched
     shuffled = base.repartition(13, "opportunity_id")
-    a = Counter(tuple(r) for r in cohorts.cohort_analysis(cohorts.attach_rep_tenure(base), ordered=False).collect())
-    b = Counter(tuple(r) for r in cohorts.cohort_analysis(cohorts.attach_rep_tenure(shuffled), ordered=False).collect())
+    a = Counter(tuple(r) for r in cohorts.cohort_analysis(cohorts.cohort_counts(base), ordered=False).collect())
+    b = Counter(tuple(r) for r in cohorts.cohort_analysis(cohorts.cohort_counts(shuffled), ordered=False).collect())
     assert a == b
     s1 = Counter(tuple(r) for r in scoring.deal_scoring(base, ordered=False).collect())
     s2 = Counter(tuple(r) for r in scoring.deal_scoring(shuffled, ordered=False).collect())
@@ -72,7 +72,7 @@ def _computations(model):
     return {
         "funnel_analysis": lambda: funnel.funnel_analysis(model.int_stage_transitions),
         "deal_scoring": lambda: scoring.deal_scoring(model.int_deals_enriched, model.broadcastable["products"]),
-        "cohort_analysis": lambda: cohorts.cohort_analysis(model.deals_with_tenure),
+        "cohort_analysis": lambda: cohorts.cohort_analysis(model.cohort_counts),
         "rep_stats": lambda: reps.rep_stats(model.int_deals_enriched),
     }
 

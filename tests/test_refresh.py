@@ -39,7 +39,7 @@ def test_incremental_marts_equal_full_rebuild(spark, sf001):
     expected = {
         "mart_funnel_analysis": funnel.funnel_analysis(enrich.stage_transitions(deals)),
         "mart_rep_performance": reps.rep_performance(deals, model.as_of),
-        "mart_cohort_analysis": cohorts.cohort_analysis(cohorts.attach_rep_tenure(deals, model.as_of), ordered=False),
+        "mart_cohort_analysis": cohorts.cohort_analysis(cohorts.cohort_counts(deals, model.as_of), ordered=False),
         "mart_deal_scoring": scoring.deal_scoring(deals, ordered=False),
     }
     got = refresh.marts()

@@ -86,6 +86,18 @@ def test_change_counts_resume_and_dedupe(spark, feed):
     assert _multiset(output.read()) == _multiset(changes.change_counts(updates))
 
 
+def test_changes_count_however_late_they_arrive(spark):
+    # Made-up changes: one dated in the future, then one of years before, then both again.
+    root = tempfile.mkdtemp(prefix="feed-late-")
+    output = VersionedTable(spark, os.path.join(root, "out"))
+    days = [(1, "2090-01-01"), (2, "2023-05-05"), (1, "2090-01-01"), (2, "2023-05-05"), (3, "2023-05-05")]
+    for change, day in days:
+        row = spark.sql(f"select {change}L change_id, 'd' opportunity_id, 'update' change_type, timestamp '{day}' changed_at")
+        row.write.mode("append").parquet(os.path.join(root, "inbox"))
+        feeds.run_change_counts(feeds.read_change_stream(spark, os.path.join(root, "inbox")), output, os.path.join(root, "checkpoint"))
+    assert {str(x.change_date): x.changes for x in output.read().collect()} == {"2090-01-01": 1, "2023-05-05": 2}
+
+
 def test_state_store_refuses_another_bucket_count(spark, feed):
     _, chunks = feed
     root = tempfile.mkdtemp(prefix="feed-buckets-")

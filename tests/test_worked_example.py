@@ -72,8 +72,8 @@ def test_funnel(enriched):
 
 
 def test_cohorts_rolling_row_frame_and_calendar(enriched):
-    with_tenure = cohorts.attach_rep_tenure(enriched, AS_OF)
-    rows = cohorts.cohort_analysis(with_tenure).collect()
+    counts = cohorts.cohort_counts(enriched, AS_OF)
+    rows = cohorts.cohort_analysis(counts).collect()
     assert len(rows) == 5
     june = [r for r in rows if r["engage_cohort_month"] == "2020-06" and r["account_size_tier"] == "Enterprise"][0]
     assert june["win_rate_pct"] is None
@@ -94,7 +94,7 @@ def test_empty_input_keeps_schema(spark, enriched):
         funnel.funnel_analysis(enrich.stage_transitions(empty)),
         reps.rep_performance(empty, AS_OF),
         scoring.deal_scoring(empty),
-        cohorts.cohort_analysis(cohorts.attach_rep_tenure(empty, AS_OF)),
+        cohorts.cohort_analysis(cohorts.cohort_counts(empty, AS_OF)),
     ):
         assert mart.count() == 0
         assert len(mart.columns) > 10
