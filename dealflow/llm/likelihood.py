@@ -28,8 +28,8 @@ from dealflow.llm.text import in_slices, ragged, words
 
 #: Weight of all training words beside those of the class; weight of words that the document has used, after many words.
 SHARED, REUSED = 0.1, 0.1
-#: The most frequent classes get their own shares.
-MAX_CLASSES = 8
+#: Classes with at least this share of all rows get word shares of their own; a corpus has at most 100 of them.
+CLASS_SHARE = 0.01
 _SPREAD = np.random.default_rng(5).integers(1, 1 << 62, 256, dtype=np.uint64)
 #: Slots of the totals: training documents and words per class from these on, then words seen once, twice and at all. Pieces have slots from 0.
 _DOCS, _WORDS, _ONCE, _TWICE, _KNOWN = -100, -200, -1, -2, -3
@@ -95,9 +95,10 @@ def score_texts(docs: DataFrame, pieces_path: str, train: Column, class_column:
     plain word counts with 0.5 added.  Rows with rare or null classes share
     one class.  Repeated rows and ids are scored each on their own.
     """
-    frequent = docs.where(F.col(class_column).isNotNull()).groupBy(class_column).count().orderBy(F.desc("count"), class_column).limit(MAX_CLASSES - 1)
-    names = [x[0] for x in frequent.collect()]
-    classes, shards = len(names) + 1, min(20_000, ceil(docs.count() / 2_000) or 1)
+    n_rows = docs.count()
+    frequent = docs.where(F.col(class_column).isNotNull()).groupBy(class_column).count().where(F.col("count") >= CLASS_SHARE * n_rows)
+    names = [x[0] for x in frequent.orderBy(F.desc("count"), class_column).collect()]
+    classes, shards = len(names) + 1, ceil(n_rows / 2_000) or 1
     number = F.coalesce(*[F.when(F.col(class_column) == name, k) for k, name in enumerate(names, 1)], F.lit(0)) if names else F.lit(0)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), number.alias("class"), F.coalesce(train, F.lit(False)).alias("train"))
     kind = dict(rows.dtypes)["id"]
