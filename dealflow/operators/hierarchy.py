@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.columns import count_if, money_sum
+from dealflow.operators.enrich import sized
 from dealflow.sources.storage import cut_lineage
 
 
@@ -105,17 +106,14 @@ def _loop_depth(level: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     return last.select("x", F.when(F.col("_in").isNull(), F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"))
 
 
-def parent_group_revenue(hierarchy: DataFrame, deals: DataFrame, hierarchy_small: bool = False) -> DataFrame:
+def parent_group_revenue(hierarchy: DataFrame, deals: DataFrame) -> DataFrame:
     """Won revenue of every top-level parent across the accounts that resolve to it.
 
-    ``hierarchy_small`` (the account table passed the broadcast size check;
-    the hierarchy has one row per account) broadcasts the lookup so the deals
-    are never shuffled by account, whose hottest value can hold a large share
-    of all deals.
+    If the hierarchy passes the broadcast size check, the deals are never shuffled
+    by account, whose hottest value can hold a large share of all deals.
     """
     members = hierarchy.groupBy("ultimate_parent").agg(F.count(F.lit(1)).cast("bigint").alias("member_accounts"))
-    lookup = hierarchy.select("account", "ultimate_parent")
-    lookup = F.broadcast(lookup) if hierarchy_small else lookup
+    lookup = sized(hierarchy.select("account", "ultimate_parent"))
     won = deals.join(lookup, "account").groupBy("ultimate_parent").agg(
         count_if(F.col("is_won")).alias("won_deals"), money_sum(F.when(F.col("is_won"), F.col("close_value"))).alias("won_revenue")
     )

@@ -609,8 +609,8 @@ def account_hierarchy_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def parent_group_revenue(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    tree = hierarchy.account_hierarchy_rollup(m.stg_accounts)
-    return hierarchy.parent_group_revenue(tree, m.stg_opportunities, m.broadcastable["accounts"])
+    tree = cut_lineage(hierarchy.account_hierarchy_rollup(m.stg_accounts))
+    return hierarchy.parent_group_revenue(tree, m.stg_opportunities)
 
 
 # ---------------------------------------------------------------- win probability
