@@ -5,6 +5,7 @@ up to two characters.  Comparing every name with every other would not scale, so
 names meet through an index: two texts at most two edits apart become equal
 when at most two characters are left out of each.  Long names would have too many
 such forms; they are cut into three pieces, one of which two edits can't touch.
+A name has hundreds of forms, so neither side of the index is sent to every executor.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.operators.enrich import sized
+from dealflow.sources.storage import stored
 
 MAX_EDITS = 2
 #: Names of more characters are found by their pieces.
@@ -67,11 +69,14 @@ def match_names(missing: DataFrame, known: DataFrame) -> DataFrame:
     ``known`` has the names of each dimension (dimension, name).  The nearest
     names count as candidates; a name is matched only if it is the only one.
     """
+    missing = stored(missing, "missing-names")
     values = missing.select("dimension", "value", plain_form("value").alias("plain")).where("plain <> ''")
     names = known.where("name is not null").distinct().withColumn("plain_name", plain_form("name")).where("plain_name <> ''")
-    asked = values.withColumn("key", F.explode(_keys("plain", probing=True)))
-    held = names.withColumn("key", F.explode(_keys("plain_name", probing=False)))
-    pairs = asked.join(held, ["dimension", "key"]).select("dimension", "value", "name", "plain", "plain_name").distinct()
+    asked = values.select("dimension", "value", F.explode(_keys("plain", probing=True)).alias("key"))
+    held = names.select("dimension", "name", F.explode(_keys("plain_name", probing=False)).alias("key"))
+    # Spark takes the forms to be as small as the names, so it is told not to broadcast them.
+    pairs = asked.join(held.hint("merge"), ["dimension", "key"]).select("dimension", "value", "name").distinct()
+    pairs = pairs.withColumn("plain", plain_form("value")).withColumn("plain_name", plain_form("name"))
     near = pairs.withColumn("edits", F.levenshtein("plain", "plain_name")).where(F.col("edits") <= MAX_EDITS)
     counted = near.groupBy("dimension", "value", "edits").agg(F.count("*").alias("candidates"), F.min("name").alias("name"))
     best = counted.groupBy("dimension", "value").agg(F.min(F.struct("edits", "candidates", "name")).alias("best"))

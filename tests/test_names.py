@@ -45,6 +45,14 @@ def test_matches_comparing_all(spark, monkeypatch, long):
     assert found == {x: nearest(x, known) for x in values}
 
 
+def test_the_index_is_not_broadcast(spark):
+    missing = spark.createDataFrame([("account", "acme co", 1)], "dimension string, value string, deals long")
+    found = names.match_names(missing, spark.createDataFrame([("account", "Acme Corp")], "dimension string, name string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    forms = next(x for x in plan.split("\n") if "Join" in x and "key#" in x)
+    assert "SortMergeJoin" in forms and found.first().matched_name == "Acme Corp"
+
+
 def test_repair_keeps_every_deal(spark):
     deals = spark.createDataFrame([("d1", "ann  lee", "acme", None), ("d1", "ann  lee", "acme", None), ("d2", None, "?", "x")], "opportunity_id string, sales_agent string, account string, product string")
     matches = spark.createDataFrame([("sales_agent", "ann  lee", "Ann Lee"), ("account", "acme", None), ("product", "ann  lee", "no")], "dimension string, value string, matched_name string")
