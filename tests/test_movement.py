@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 import tempfile
 from collections import Counter
 
 import pytest
 
 from dealflow.functions import schemas
-from dealflow.operators import staging
+from dealflow.operators import backfill, staging
 from dealflow.operators.changes import pipeline_movement
 from dealflow.operators.reconcile import COMPARED, reconcile_snapshot_with_feed
 from dealflow.plans import queries
@@ -92,3 +93,12 @@ def test_backtest_counts_every_rated_deal(spark, sf0001):
         row["deals"] += 1
         row["gone" if stage == "deleted" else "won" if stage == "Won" else "lost" if stage == "Lost" else "still_open"] += 1
     assert {(x.score_date, x.deal_tier): (x.deals, x.won, x.lost, x.still_open) for x in found} == {k: (x["deals"], x["won"], x["lost"], x["still_open"]) for k, x in want.items()}
+
+
+def test_rated_deals_are_shuffled_once(spark):
+    scores = spark.createDataFrame([(dt.date(2024, 5, 1), "Hot", "a"), (dt.date(2024, 5, 1), "Hot", "a"), (dt.date(2024, 5, 2), "Cold", "a")], "score_date date, deal_tier string, opportunity_id string")
+    deals = spark.createDataFrame([("a", True, True)], "opportunity_id string, is_closed boolean, is_won boolean")
+    found = backfill.deal_tier_backtest(scores, deals.hint("merge"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("Exchange hashpartitioning", plan)) == 3  # rated deals, present deals, and the counts
+    assert [tuple(x) for x in found.collect()] == [(dt.date(2024, 5, 1), "Hot", 1, 1, 0, 0, 100.0)]
