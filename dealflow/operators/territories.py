@@ -7,7 +7,9 @@ them, or the smallest account where none fits.  A round leaves out reps who are
 already even.  Each account moves once at most, so the rounds end, and they end
 only when no rich rep, less their smallest account, stands above a poor one.
 
-A round writes only the accounts that it moves.  Offices with very many reps are
+A round writes only the accounts that it moves, and only what is known of whole offices
+may be sent to all executors: tables of reps and accounts are joined by shuffling them,
+since sending them anew in each round would pass them all through one place.  Offices with very many reps are
 matched in groups, and very large books are cut into parts, so no task holds a whole
 office or book.
 """
@@ -47,7 +49,7 @@ def _loads(held: DataFrame, teams: DataFrame) -> DataFrame:
     """(regional_office, sales_agent, load, side) for all reps; side is 1 above the office's mean, -1 below and 0 at it."""
     reps = teams.where("regional_office is not null and sales_agent is not null").select(*_PLACE).distinct()
     books = held.groupBy("regional_office", F.col("present_rep").alias("sales_agent")).agg(F.sum("account_revenue").alias("load"))
-    loads = reps.join(books, list(_PLACE), "left").withColumn("load", F.coalesce("load", F.lit(0)).cast(_MONEY))
+    loads = reps.join(books.hint("merge"), list(_PLACE), "left").withColumn("load", F.coalesce("load", F.lit(0)).cast(_MONEY))
     offices = loads.groupBy("regional_office").agg(F.sum("load").alias("total"), F.count("*").cast("decimal(10,0)").alias("n"))
     gap = F.col("load") * F.col("n") - F.col("total")
     return loads.join(offices, "regional_office").select(*_PLACE, "load", F.signum(gap).cast("int").alias("side"))
@@ -69,7 +71,7 @@ def _matched(rich: DataFrame, poor: DataFrame, seed: int) -> DataFrame:
     order = F.row_number().over(place.orderBy("partner")) - 1
     share = F.least("share", F.lit(PARTNERS))
     takers = takers.withColumn("place", F.floor(order / share).cast("int") + 1).drop("share")
-    both = givers.join(takers, ["regional_office", "cell", "place"]).where(F.col("partner.load") < F.col("rest"))
+    both = givers.join(takers.hint("merge"), ["regional_office", "cell", "place"]).where(F.col("partner.load") < F.col("rest"))
     return both.groupBy(*_PLACE, "load", "low", "n").agg(F.array_sort(F.collect_list("partner")).alias("partners"))
 
 
@@ -78,7 +80,7 @@ def _handovers(books: DataFrame, matched: DataFrame, seed: int) -> DataFrame:
     smallest = F.col("account") == F.col("low.account")
     lane = F.when(smallest, 0).otherwise(F.pmod(F.xxhash64("account", F.lit(seed)), F.size("partners"))).cast("int")
     parts = F.ceil(F.col("n") / PART_ACCOUNTS)
-    offered = books.join(matched, list(_PLACE)).withColumn("lane", lane).withColumn("part", F.pmod(F.xxhash64("account"), parts))
+    offered = books.join(matched.hint("merge"), list(_PLACE)).withColumn("lane", lane).withColumn("part", F.pmod(F.xxhash64("account"), parts))
     room = lambda partner: (F.col("load") - partner["load"]).cast("double") / (F.size("partners") + 1) / parts
     offered = offered.withColumn("partner", F.col("partners")[F.col("lane")]).withColumn("room", room(F.col("partner")))
     offered = offered.where((F.col("account_revenue") <= F.col("room")) | smallest)
@@ -99,13 +101,13 @@ def even_out_territories(deals: DataFrame, teams: DataFrame) -> DataFrame:
     held = stored(present_territories(deals), "territories")
     reps = stored(_loads(held, teams), "territory-loads")
     rich, poor = (reps.where(F.col("side") == side).select(*_PLACE, "load") for side in (1, -1))
-    movable = held.where("account_revenue > 0").withColumnRenamed("present_rep", "sales_agent").join(rich, list(_PLACE), "left_semi")
+    movable = held.where("account_revenue > 0").withColumnRenamed("present_rep", "sales_agent").join(rich.hint("merge"), list(_PLACE), "left_semi")
     movable = stored(movable, "territory-accounts")
     rounds: list[str] = []
     moved = spark.createDataFrame([], _MOVES)
     folder = join_path(checkpoint_root(spark), f"handovers-{uuid.uuid4().hex}")
     while True:
-        books = movable.join(moved, ["regional_office", "account"], "left_anti")
+        books = movable.join(moved.hint("merge"), ["regional_office", "account"], "left_anti")
         low = F.min(F.struct("account_revenue", "account")).alias("low")
         givers = books.groupBy(*_PLACE).agg(F.sum("account_revenue").cast(_MONEY).alias("load"), low, F.count("*").alias("n"))
         givers = givers.withColumn("rest", F.col("load") - F.col("low.account_revenue"))
@@ -118,5 +120,5 @@ def even_out_territories(deals: DataFrame, teams: DataFrame) -> DataFrame:
         rounds.append(path)
         moved = spark.read.schema(_MOVES).parquet(*rounds)
     planned = moved.select("regional_office", "account", F.col("sales_agent").alias("planned_rep"))
-    planned = held.join(planned, ["regional_office", "account"], "left")
+    planned = held.join(planned.hint("merge"), ["regional_office", "account"], "left")
     return planned.select(*held.columns, F.coalesce("planned_rep", "present_rep").alias("planned_rep"))

@@ -63,6 +63,13 @@ def test_few_accounts_move(spark):
     assert sum(x.planned_rep == "poor" for x in plan) in (49, 50)
 
 
+def test_accounts_are_not_sent_to_all_executors(spark):
+    deals = spark.createDataFrame([("o", f"a{k}", "rich", 7.0) for k in range(4)], DEALS)
+    plan = even_out_territories(deals, spark.createDataFrame([("o", "rich"), ("o", "poor")], "regional_office string, sales_agent string"))
+    steps = plan._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in steps and "Broadcast" not in steps
+
+
 def test_without_deals(spark):
     assert even_out_territories(spark.createDataFrame([], DEALS), spark.createDataFrame([("o", "r")], "regional_office string, sales_agent string")).count() == 0
 
