@@ -18,11 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.tables import stored
+from dealflow.llm.tables import BROADCAST_ROWS, stored
 from dealflow.llm.text import Units, in_slices, ragged, words
 
-#: At most this many labelled documents teach the scores.
-LABELLED_DOCS = 100_000
 #: Most frequent words of those documents that teach the character model, and most features that are kept.
 MODEL_WORDS, MODEL_FEATURES = 50_000, 200_000
 #: Labelled documents that a feature needs beside its own before its share counts half.
@@ -113,17 +111,26 @@ class Lexicon(NamedTuple):
     usual: frozenset[str]
 
 
+def _sent_if_few(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast unless there are many."""
+    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
+
+
 def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Lexicon:
-    """Count words and word beginnings in up to ``LABELLED_DOCS`` documents of ``labels`` (id, toxic)."""
+    """Count words and word beginnings in all documents of ``labels`` (id, toxic).
+
+    The commonest of what was counted make the lexicon, up to ``MODEL_WORDS`` and ``MODEL_FEATURES``.
+    """
     key = labels.columns[0]
     labels = labels.select(F.col(key).alias("id"), F.col(labels.columns[1]).cast("int").alias("toxic")).dropna().dropDuplicates(["id"])
-    chosen = F.broadcast(labels.orderBy(F.xxhash64("id"), "id").limit(LABELLED_DOCS))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # Many copies of one text would make all its words look toxic: of texts that share their smallest word hashes, one teaches.
     hashes = F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda x: F.xxhash64(x))
     sketch = F.slice(F.array_sort(F.array_distinct(hashes)), 1, 3)
-    teachers = texts.join(chosen, "id").select("id", "toxic", sketch.alias("sketch")).groupBy("sketch").agg(F.min(F.struct("id", "toxic")).alias("one"))
-    teachers = F.broadcast(stored(teachers.select("one.*"), "labelled-texts"))  # at most LABELLED_DOCS
+    # Hashed before the join, so that texts needn't be shuffled for it.
+    sketches = texts.select("id", sketch.alias("sketch")).join(_sent_if_few(labels), "id")
+    teachers = sketches.groupBy("sketch").agg(F.min(F.struct("id", "toxic")).alias("one"))
+    teachers = _sent_if_few(stored(teachers.select("one.*"), "labelled-texts"))
     rows = texts.join(teachers, "id").select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -248,3 +248,10 @@ def test_likelihood_counts(docs, rows, nothing):
     assert (found.train_tokens == sum(len(words[x[0]]) + 1 for x in rows if x[0] % 5 != 1)).all()
     assert np.isfinite(found.score).all() and (found.score < 0).all()
     assert likelihood.score_texts(nothing, vocabulary("piece_bpe_32k.model"), train).count() == 0
+
+
+def test_all_labelled_documents_teach(spark):
+    n = 100_003
+    docs = spark.range(n).selectExpr("id doc_id", "string(id) text")
+    lexicon = toxicity.learn(docs, docs.selectExpr("doc_id", "1 toxic"))
+    assert np.isclose(lexicon.prior, (n + 0.5) / (n + 5), rtol=0, atol=1e-10)
