@@ -9,6 +9,7 @@ from itertools import product
 from math import log, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +90,36 @@ def test_smoothed_pairs_match_the_formula():
     for a in range(size):
         want = chances({b: int(table[a, b]) for b in range(size)}, off, single)
         assert np.isclose(sum(want), 1) and np.allclose(found[a], [-log(x) for x in want], atol=1e-4)
+
+
+def test_quality_counts_every_pair_of_words(spark):
+    # Words made up for the test: so many that any smaller number of classes would mix them up.
+    rng = np.random.default_rng(8)
+    names = np.array([f"{a}{b}{c}" for a, b, c in product("bdfgklmnprst", "aeiou", "bdfgklmnprstvwxyzchjq")])
+    texts = [" ".join(names[(rng.integers(len(names)) + np.cumsum(rng.geometric(0.5, 50))) % len(names)]) for _ in range(300)]
+    table = spark.createDataFrame([(k, x, "en") for k, x in enumerate(texts)], "doc_id long, text string, lang string")
+    model = kneser_ney.fit_quality(table.where("doc_id < 250"), table.select("doc_id"))
+
+    pairs = Counter(pair for x in texts[:250] for pair in zip([None, *x.split()], x.split(), strict=False))
+    contexts = Counter(word for _, word in pairs)
+    have, have_words = (Counter(x.values()) for x in (pairs, contexts))
+    off, off_words = ([0.0, *kneser_ney.discounts([x[k] for k in range(1, 5)])[1:]] for x in (have, have_words))
+    followers: dict = {}
+    for (before, _), n in pairs.items():
+        followers.setdefault(before, []).append(n)
+    free = sum(off_words[min(n, 3)] for n in contexts.values()) / len(contexts)
+    alone = lambda w: (contexts[w] - off_words[min(contexts[w], 3)] + free) / len(pairs)
+
+    def added(before: str | None, word: str) -> float:
+        """What the word before adds to a word's cost."""
+        if before not in followers:
+            return 0.0
+        n, total = pairs[before, word], sum(followers[before])
+        left = sum(off[min(k, 3)] for k in followers[before]) / total
+        return -log((n - off[min(n, 3)]) / total / alone(word) + left)
+
+    assert model.pairs.tolist() == [*(have[k] for k in range(1, 5)), len(pairs), 250 * 50]
+    for x in kneser_ney.judge_quality(table, model).collect():
+        codes, bounds = kneser_ney.symbols(pa.array([texts[x.id]]))
+        want = model.costs[kneser_ney.runs(codes, bounds)].sum() + sum(added(*pair) for pair in zip([None, *texts[x.id].split()], texts[x.id].split(), strict=False))
+        assert np.isclose(x.n_symbols * log(x.perplexity), want, atol=0.05)
