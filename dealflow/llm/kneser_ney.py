@@ -34,9 +34,9 @@ SIZE, ORDER = 44, 4
 #: Bits of the hashes that stand for words and pairs: among a billion pairs, one new pair in 280,000 is taken for another.
 KEY_BITS = 48
 #: Shards have about so many symbols of trusted text each, and there are a few for small tables.
-SHARD_SYMBOLS, FEW_SHARDS = 32_000_000, 8
+SHARD_SYMBOLS, FEW_SHARDS = 16_000_000, 8
 #: Bytes of text that are read at once; words and texts whose terms are sent together.
-PART_BYTES, BLOCK_WORDS, BLOCK_TEXTS = 1 << 20, 2_000_000, 1 << (64 - KEY_BITS)
+PART_BYTES, BLOCK_WORDS, BLOCK_TEXTS = 1 << 20, 1_000_000, 1 << (64 - KEY_BITS)
 #: About so many of the commonest terms are known to every task and needn't be asked for.
 COMMON = 1 << 20
 #: Share of trusted documents that stays below the threshold, and how many it takes to set one.
@@ -254,7 +254,7 @@ def _halves_and_all(counts: np.ndarray) -> np.ndarray:
 
 def _pairs_of(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words, places of the first and second word of each pair, and both counts."""
-    return _keys(parts[0]), _keys(parts[1]).astype(np.int64), unpacked(parts[2]).astype(np.int64), np.stack([unpacked(x) for x in parts[3:]]).astype(np.int64)
+    return _keys(parts[0]), _keys(parts[1]).view(np.int64), unpacked(parts[2]).view(np.int64), np.stack([unpacked(x).view(np.int64) for x in parts[3:]])
 
 
 def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
@@ -278,7 +278,9 @@ def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
     def add(table: pa.Table) -> pa.Table:
         found = [_pairs_of(x) for x in table.column("parts").to_pylist()]
         before, words = (np.concatenate([x[0][x[k]] for x in found]) for k in (1, 2))
-        return pa.Table.from_batches([_rows(list(_pair_rows(before, words, np.concatenate([x[3] for x in found], axis=1), shards)), _COUNTED)])
+        numbers = np.concatenate([x[3] for x in found], axis=1)
+        del found  # large
+        return pa.Table.from_batches([_rows(list(_pair_rows(before, words, numbers, shards)), _COUNTED)])
 
     return stored(docs.mapInArrow(count, _COUNTED_SQL).groupBy("shard").applyInArrow(add, _COUNTED_SQL), "word-pairs")
 
