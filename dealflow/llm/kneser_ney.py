@@ -17,6 +17,7 @@ back.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.tables import BROADCAST_ROWS, stored, with_lookup
+from dealflow.llm.tables import BROADCAST_ROWS, sparing, stored, stored_lean, with_lookup
 from dealflow.llm.text import in_slices, ragged, raw_bytes, word_spans
 
 #: Symbols: a-z; other letters in eight classes; and those named here.
@@ -35,7 +36,9 @@ SIZE, ORDER = 44, 4
 KEY_BITS = 48
 #: Shards have about so many symbols of trusted text each, and there are a few for small tables.
 SHARD_SYMBOLS, FEW_SHARDS = 16_000_000, 8
-#: Bytes of text that are read at once; words and texts whose terms are sent together.
+#: Texts are judged in a pass for every so many shards, up to the most: what one pass shuffles is gone before the next.
+PASS_SHARDS, PASSES = 5, 4
+#: Bytes of text that are read at once; words that are counted, terms that are asked for, and texts that are judged together.
 PART_BYTES, BLOCK_WORDS, BLOCK_TEXTS = 1 << 20, 1_000_000, 1 << (64 - KEY_BITS)
 #: About so many of the commonest terms are known to every task and needn't be asked for.
 COMMON = 1 << 20
@@ -223,7 +226,8 @@ def count_runs(docs: DataFrame) -> dict[int, np.ndarray]:
         return table.slice(0, 1).set_column(2, "counts", pa.array([packed(total)], pa.binary()))
 
     schema = "fold long, part long, counts binary"
-    found = docs.mapInArrow(count, schema).groupBy("fold", "part").applyInArrow(add, schema).collect()  # SIZE rows for each fold
+    with sparing(docs.sparkSession):
+        found = docs.mapInArrow(count, schema).groupBy("fold", "part").applyInArrow(add, schema).collect()  # SIZE rows for each fold
     totals = {x.fold: np.zeros(SIZE**ORDER, np.int64) for x in found}
     for x in found:
         np.array_split(totals[x.fold], SIZE)[x.part][:] = unpacked(x.counts)
@@ -237,15 +241,20 @@ def _low_counts(counts: np.ndarray) -> list[int]:
 
 def _pair_rows(before: np.ndarray, words: np.ndarray, numbers: np.ndarray, shards: int) -> Iterator[tuple]:
     """Each shard's distinct pairs with their sums of both rows of ``numbers``: a list of words, and places in it."""
-    keys, at, same = np.unique(pair_keys(before, words), return_index=True, return_inverse=True)
-    numbers = np.stack([np.bincount(same, x, len(keys)) for x in numbers]).astype(np.int64)
+    keys = pair_keys(before, words)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first_of = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    numbers = np.stack([np.add.reduceat(x[order], first_of, dtype=np.int64) for x in numbers])
+    keys, at = keys[first_of], order[first_of]
+    del order  # large
     for shard, part in enumerate(_by_shard(keys, shards)):
         if part.start < part.stop:
             own, codes = np.unique(np.concatenate([before[at[part]], words[at[part]]]), return_inverse=True)
             first, second = codes.reshape(2, -1)
-            order = np.lexsort((second, first))
-            counts = numbers[:, part][:, order]
-            yield shard, shard, [_steps(own), _steps(first[order]), packed(second[order]), *map(packed, counts)], _low_counts(_halves_and_all(counts))
+            place = np.lexsort((second, first))
+            counts = numbers[:, part][:, place]
+            yield shard, shard, [_steps(own), _steps(first[place]), packed(second[place]), *map(packed, counts)], _low_counts(_halves_and_all(counts))
 
 
 def _halves_and_all(counts: np.ndarray) -> np.ndarray:
@@ -282,7 +291,7 @@ def count_pairs(docs: DataFrame, shards: int) -> DataFrame:
         del found  # large
         return pa.Table.from_batches([_rows(list(_pair_rows(before, words, numbers, shards)), _COUNTED)])
 
-    return stored(docs.mapInArrow(count, _COUNTED_SQL).groupBy("shard").applyInArrow(add, _COUNTED_SQL), "word-pairs")
+    return stored_lean(docs.mapInArrow(count, _COUNTED_SQL).groupBy("shard").applyInArrow(add, _COUNTED_SQL), "word-pairs")
 
 
 def count_words(pairs: DataFrame, shards: int) -> DataFrame:
@@ -316,7 +325,7 @@ def count_words(pairs: DataFrame, shards: int) -> DataFrame:
         rows += [(source, shard, [packed(total[:, np.searchsorted(words, x)].ravel())], []) for source, x in zip(table.column("source").to_pylist(), asked, strict=True)]
         return pa.Table.from_batches([_rows(rows, _COUNTED)])
 
-    return stored(pairs.mapInArrow(tell, _COUNTED_SQL).groupBy("shard").applyInArrow(add, _COUNTED_SQL), "word-counts")
+    return stored_lean(pairs.mapInArrow(tell, _COUNTED_SQL).groupBy("shard").applyInArrow(add, _COUNTED_SQL), "word-counts")
 
 
 def _low_sums(counted: DataFrame) -> np.ndarray:
@@ -375,7 +384,7 @@ def term_costs(pairs: DataFrame, words: DataFrame, have: np.ndarray, have_words:
         return pa.Table.from_batches([_rows([(shard, _steps(keys[order]), _steps(often.astype(np.uint64)), *map(packed, costs))], schema)])
 
     found = pairs.groupBy("shard").cogroup(words.groupBy("shard"))
-    return stored(found.applyInArrow(weigh, "shard int, keys binary, used binary, costs_0 binary, costs_1 binary, costs_2 binary"), "term-costs")
+    return stored_lean(found.applyInArrow(weigh, "shard int, keys binary, used binary, costs_0 binary, costs_1 binary, costs_2 binary"), "term-costs")
 
 
 def common_terms(terms: DataFrame, folds: list[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -407,6 +416,7 @@ def perplexities(docs: DataFrame, costs: dict[int, np.ndarray], terms: DataFrame
     folds = list(costs)
     common = common_terms(terms, folds)
     sent = docs.sparkSession.sparkContext.broadcast((costs, common))  # of fixed size
+    text_bits, last_text = np.uint64(64 - KEY_BITS), np.uint64(BLOCK_TEXTS - 1)
     asked_schema = pa.schema([("block", pa.int64()), ("fold", pa.int32()), ("shard", pa.int32()), ("parts", _PARTS), ("about", _PARTS)])
     asked_sql = "block long, fold int, shard int, parts array<binary>, about array<binary>"
 
@@ -418,7 +428,7 @@ def perplexities(docs: DataFrame, costs: dict[int, np.ndarray], terms: DataFrame
                 chosen = part.column("fold").to_numpy()
                 for fold, mine in held.items():
                     some = part.filter(pa.array(chosen == fold))
-                    if mine and (sum(len(x[3]) for x in mine) >= 2 * BLOCK_WORDS or sum(len(x[0]) for x in mine) + some.num_rows > BLOCK_TEXTS):
+                    if mine and (sum(len(x[3]) for x in mine) >= BLOCK_WORDS or sum(len(x[0]) for x in mine) + some.num_rows > BLOCK_TEXTS):
                         yield send(mine, fold, block)
                         mine.clear()
                         block += 1
@@ -433,19 +443,20 @@ def perplexities(docs: DataFrame, costs: dict[int, np.ndarray], terms: DataFrame
         edges = found.place[found.bounds]
         spelt = np.diff(np.append(0, np.cumsum(sent.value[0][fold][runs(found.codes, edges)], dtype=np.float64))[edges])
         before, words, text = word_pairs(found)
-        return names, np.diff(edges), spelt, np.concatenate([pair_keys(before, words), before]), np.tile(text.astype(np.uint64), 2)
+        terms = np.sort(np.concatenate([pair_keys(before, words), before]) << text_bits | np.tile(text.astype(np.uint64), 2))
+        keys = terms >> text_bits
+        known, values = sent.value[1][fold]
+        place = np.searchsorted(known, keys)
+        hit = known[place] == keys
+        spelt += np.bincount((terms[hit] & last_text).astype(np.int64), values[place[hit]], len(names))
+        return names, np.diff(edges), spelt, terms[~hit]
 
     def send(held: list[tuple[np.ndarray, ...]], fold: int, block: int) -> pa.RecordBatch:
         names, lengths, spelt = (np.concatenate([x[k] for x in held]) for k in range(3))
         firsts = np.cumsum([0] + [len(x[0]) for x in held]).astype(np.uint64)
-        text_bits = np.uint64(64 - KEY_BITS)
-        both = np.sort(np.concatenate([x[3] << text_bits | x[4] + first for x, first in zip(held, firsts, strict=False)]))
-        keys, text = both >> text_bits, (both & np.uint64(BLOCK_TEXTS - 1)).astype(np.int64)
-        known, values = sent.value[1][fold]
-        place = np.searchsorted(known, keys)
-        hit = known[place] == keys
-        spelt = spelt + np.bincount(text[hit], values[place[hit]], len(names))
-        keys, text = keys[~hit], text[~hit]
+        terms = np.concatenate([x[3] + first for x, first in zip(held, firsts, strict=False)])  # the last bits tell the text
+        terms.sort()
+        keys, text = terms >> text_bits, terms & last_text
         about = [packed(names.view(np.uint64)), packed(lengths), packed(spelt.view(np.uint64))]
         rows = []
         for shard, x in enumerate(_by_shard(keys, shards)):
@@ -473,11 +484,16 @@ def perplexities(docs: DataFrame, costs: dict[int, np.ndarray], terms: DataFrame
         mean = np.where(lengths > 0, total / np.maximum(lengths, 1), np.nan)
         return pa.table({"key": names.view(np.int64), "n_symbols": lengths.astype(np.int64), "perplexity": pa.array(np.exp(mean), from_pandas=True)})
 
-    asked = docs.select("key", "text", F.col("fold").cast("int").alias("fold")).mapInArrow(ask, asked_sql)
     held = terms.select("shard", "keys", *(f"costs_{k}" for k in folds))
-    found = asked.groupBy("shard").cogroup(held.groupBy("shard")).applyInArrow(answer, asked_sql)
-    found = found.groupBy("block").applyInArrow(add, "key long, n_symbols long, perplexity double")
-    return found.groupBy("key").agg(F.max("n_symbols").alias("n_symbols"), F.max("perplexity").alias("perplexity"))  # equal texts
+    passes, found = min(PASSES, shards // PASS_SHARDS), []
+    for k in range(passes):
+        asked = docs.where(F.pmod("key", F.lit(passes)) == k).select("key", "text", F.col("fold").cast("int").alias("fold")).mapInArrow(ask, asked_sql)
+        sums = asked.groupBy("shard").cogroup(held.groupBy("shard")).applyInArrow(answer, asked_sql)
+        judged = sums.groupBy("block").applyInArrow(add, "key long, n_symbols long, perplexity double")
+        judged = judged.groupBy("key").agg(F.max("n_symbols").alias("n_symbols"), F.max("perplexity").alias("perplexity"))  # equal texts
+        found.append(stored_lean(judged, "perplexities"))
+    sent.destroy()  # every executor has a copy on disk
+    return reduce(DataFrame.union, found)
 
 
 class QualityModel(NamedTuple):

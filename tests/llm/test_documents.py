@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 import xxhash
 
 from dealflow.llm import kneser_ney, lattice, likelihood, mixing, packing, simhash, simple8b, token_files, toxicity
-from dealflow.llm.tables import shared_path
+from dealflow.llm.tables import shared_path, stored_lean
 from dealflow.llm.text import UnitEncoder
 from pyspark.sql import functions as F
 
@@ -229,6 +230,23 @@ def test_quality_counts_word_order_in_all_trusted_texts(spark):
     assert [x.doc_id for x in kneser_ney.without_poor(table.limit(3), model).orderBy("doc_id").collect()] == [0, 1, 2]
 
 
+def test_quality_leaves_nothing_sent_or_shuffled_on_disk(spark, docs):
+    sent, files = spark.sparkContext._temp_dir, spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = set(os.listdir(sent))
+    kneser_ney.judge_quality(docs, kneser_ney.fit_quality(docs, docs.select("doc_id"))).count()
+    assert set(os.listdir(sent)) <= before
+    shuffled = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    known = set(re.findall(r"shuffle_\d+_", files.getAllFiles().mkString(" ")))
+    assert stored_lean(shuffled, "counts").count() == 7
+    for _ in range(50):  # files go in the background
+        left = set(re.findall(r"shuffle_\d+_\d+_\d+\.data", files.getAllFiles().mkString(" ")))
+        left = {x for x in left if not any(x.startswith(k) for k in known)}
+        if len(left) <= 1:  # that of the last count
+            break
+        time.sleep(0.1)
+    assert len(left) <= 1
+
+
 def test_lattice_sums_over_all_cuts():
     pieces = lattice.Pieces(vocabulary("piece_bpe_32k.model"))
     weights = dict(zip(pieces.hashes.tolist(), pieces.log_weights.tolist(), strict=True))
