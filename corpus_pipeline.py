@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.llm import kneser_ney, mixing, packing, simhash, toxicity
-from dealflow.llm.tables import shared_path
+from dealflow.llm.tables import SHORT_BATCHES, shared_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,12 +44,27 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return pieces.withColumnRenamed("id", "doc_id")
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
-    ("toxicity", drop_toxic),
-    ("quality", drop_poor),
-    ("near duplicates", drop_copies),
-    ("source mix", mix_sources),
-    ("packing", pack),
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_short_batches(stage: Stage) -> Stage:
+    """The same stage, with documents sent to Python a few megabytes at a time, also when its result is written."""
+
+    @wraps(stage)
+    def with_settings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        for name, value in SHORT_BATCHES.items():
+            spark.conf.set(name, value)
+        return stage(spark, docs, folder)
+
+    return with_settings
+
+
+STAGES: list[tuple[str, Stage]] = [
+    ("toxicity", in_short_batches(drop_toxic)),
+    ("quality", in_short_batches(drop_poor)),
+    ("near duplicates", in_short_batches(drop_copies)),
+    ("source mix", in_short_batches(mix_sources)),
+    ("packing", in_short_batches(pack)),
 ]
 
 

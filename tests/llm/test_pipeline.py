@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,3 +44,18 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, folder):
     assert kept["packing"] == kept["source mix"] <= kept["near duplicates"] < kept["quality"] < kept["toxicity"]
     pieces = docs.toPandas()
     assert pieces.groupby("sequence_id").length.sum().max() <= 2048 and np.all(pieces.length > 0)
+
+
+def test_stages_send_long_documents_in_short_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    docs = spark.range(30).coalesce(1).selectExpr("repeat('made up ', 100000) text")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    try:
+        found = corpus_pipeline.in_short_batches(lambda spark, docs, folder: docs.mapInArrow(sizes, "size long"))(spark, docs, "")
+        found = [x.size for x in found.collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", before)
+    assert sum(found) >= 24_000_000 and max(found) < 8_000_000
