@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.llm.tables import BROADCAST_ROWS, sparing, stored, stored_lean, with_lookup
-from dealflow.llm.text import in_slices, ragged, raw_bytes, word_spans
+from dealflow.llm.text import PART_BYTES, in_slices, ragged, raw_bytes, word_spans
 
 #: Symbols: a-z; other letters in eight classes; and those named here.
 _CAPITAL, _DIGIT, _BLANK, _LINE, _STOP, _COMMA, _MARK, _SIGN, _AGAIN, _NONE = range(34, 44)
@@ -35,11 +35,11 @@ SIZE, ORDER = 44, 4
 #: Bits of the hashes that stand for words and pairs: among a billion pairs, one new pair in 280,000 is taken for another.
 KEY_BITS = 48
 #: Shards have about so many symbols of trusted text each, and there are a few for small tables.
-SHARD_SYMBOLS, FEW_SHARDS = 16_000_000, 8
+SHARD_SYMBOLS, FEW_SHARDS = 8_000_000, 8
 #: Texts are judged in a pass for every so many shards, up to the most: what one pass shuffles is gone before the next.
 PASS_SHARDS, PASSES = 5, 4
-#: Bytes of text that are read at once; words that are counted, terms that are asked for, and texts that are judged together.
-PART_BYTES, BLOCK_WORDS, BLOCK_TEXTS = 1 << 20, 1_000_000, 1 << (64 - KEY_BITS)
+#: Words that are counted, terms that are asked for, and texts that are judged together.
+BLOCK_WORDS, BLOCK_TEXTS = 1_000_000, 1 << (64 - KEY_BITS)
 #: About so many of the commonest terms are known to every task and needn't be asked for.
 COMMON = 1 << 20
 #: Share of trusted documents that stays below the threshold, and how many it takes to set one.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dealflow.llm.components import connected_components, local_components
 from dealflow.llm.tables import stored
-from dealflow.llm.text import in_slices, ragged, raw_bytes, word_spans
+from dealflow.llm.text import PART_BYTES, in_slices, ragged, raw_bytes, word_spans
 
 SEED = 42
 #: Rows of a bucket that are compared at once; larger buckets are split into pairs of such chunks.
@@ -75,7 +75,7 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, width: int)
     """(id, fingerprint as a signed long) per row; a text without words has fingerprint 0."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_slices(batches, "text"):
+        for part in in_slices(batches, "text", PART_BYTES):
             prints = majority_bits(*shingle_hashes(part.column("text"), width))
             yield pa.record_batch([part.column("id"), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
 

@@ -7,6 +7,8 @@ texts count as empty.
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -17,6 +19,8 @@ import pyarrow.compute as pc
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: Bytes of text that are split at once where results don't depend on it: numbers for all bytes and words take many times as much.
+PART_BYTES = 1 << 20
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, *range(9, 14)]] = True
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -38,20 +42,35 @@ class Units(NamedTuple):
     bounds: np.ndarray
 
 
+def release_memory() -> None:
+    """Give memory that is free in this process back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
+def row_spans(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of consecutive parts with about ``max_bytes`` each (one longer text stays whole)."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        before = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, before + max_bytes, "right")))
+        yield first, last - first
+        first = last
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes`` of ``column`` (one longer text stays whole).
 
-    At the end Arrow's spare memory goes back to the system, as workers wait for later tasks with what they hold.
+    Spare memory goes back to the system before and after, as workers wait for later tasks with what they hold.
     """
+    release_memory()
     for batch in batches:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
-        first = 0
-        while first < batch.num_rows:
-            before = sizes[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(sizes, before + max_bytes, "right")))
-            yield batch.slice(first, last - first)
-            first = last
-    pa.default_memory_pool().release_unused()
+        for first, size in row_spans(batch.column(column), max_bytes):
+            yield batch.slice(first, size)
+    release_memory()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -151,9 +170,10 @@ class UnitEncoder:
     """
 
     #: Units that are kept, and new ones that are encoded at once; both bound a worker's memory.
-    MAX_UNITS, NEW_UNITS = 800_000, 10_000
+    MAX_UNITS, NEW_UNITS = 400_000, 10_000
 
     def __init__(self, path: str, spaced: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core; more threads only take memory
         from tokenizers import Tokenizer
 
         self.tokenizer, self.units = Tokenizer.from_file(path), spaced_units if spaced else plain_units
@@ -200,6 +220,11 @@ class UnitEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids start (and the last one's end)."""
+        parts = [self._encode_part(texts.slice(*span)) for span in row_spans(texts, PART_BYTES)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *(x[0] for x in parts)])
+        return ids, np.cumsum(np.concatenate([np.zeros(1, np.int64), *(np.diff(x[1]) for x in parts)]))
+
+    def _encode_part(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         codes, distinct, bounds = self.units(texts)
         if len(self.known) > self.MAX_UNITS:
             self._forget()

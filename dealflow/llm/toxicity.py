@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.llm.tables import BROADCAST_ROWS, stored
-from dealflow.llm.text import Units, in_slices, ragged, words
+from dealflow.llm.text import PART_BYTES, Units, in_slices, ragged, words
 
 #: Most frequent words of those documents that teach the character model, and most features that are kept.
 MODEL_WORDS, MODEL_FEATURES = 50_000, 200_000
@@ -227,7 +227,7 @@ class Judge:
     def scores(self, texts: pa.Array) -> np.ndarray:
         lexicon, units = self.lexicon, words(texts)
         distinct = units.distinct.to_pylist()
-        if len(self.known) > 300_000:
+        if len(self.known) > 150_000:
             self.known.clear()
         new = [x for x in distinct if x not in self.known]
         self.known.update(zip(new, judge_words(lexicon, [x.decode().lower() for x in new]), strict=True))
@@ -259,7 +259,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_column: str = "doc_id",
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = Judge(sent.value)
-        for part in in_slices(batches, "text"):
+        for part in in_slices(batches, "text", PART_BYTES):
             yield pa.record_batch([part.column("id"), pa.array(judge.scores(part.column("text")))], ["id", "score"])
 
     kind = dict(docs.dtypes)[id_column]
@@ -272,7 +272,7 @@ def without_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.3, tex
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = Judge(sent.value)
-        for part in in_slices(batches, text_column):
+        for part in in_slices(batches, text_column, PART_BYTES):
             yield part.filter(pa.array(judge.scores(part.column(text_column)) < threshold))
 
     return docs.mapInArrow(apply, docs.schema)

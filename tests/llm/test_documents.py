@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,19 @@ def test_encoder_gives_the_tokenizers_ids_for_every_letter(name, spaced):
         assert ids[bounds[k] : bounds[k + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_needs_little_memory_beside_the_ids():
+    encoder, texts = UnitEncoder(vocabulary("byte_bpe_50k.json"), True), pa.array(["made up words " * 7000] * 80)
+    encoder.encode(texts.slice(0, 1))
+    tracemalloc.start()
+    try:
+        ids, bounds = encoder.encode(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(ids) == bounds[-1] and len(bounds) == 81
+    assert most < 5 * ids.nbytes
+
+
 def test_simple8b_round_trip():
     rng = np.random.default_rng(1)
     for values in (np.zeros(0), [0], [1 << 63, 5, 1 << 60, 0], rng.integers(0, 50_000, 3000), rng.integers(0, 2, 2048), rng.integers(0, 1 << 62, 2000) >> rng.integers(0, 62, 2000)):
